@@ -27,17 +27,23 @@ from tierlake.operators.changes import (
     BASE_COLUMNS, CHANGE_VALUES, ORDER_COLUMNS, classify_changes, latest_changes)
 from tierlake.plans.medallion import with_lineage
 from tierlake.sources.lake import CODEC_PROPERTY, Lake
-from tierlake.sources.raw import SCHEMAS, table_path
+from tierlake.sources.raw import SCHEMAS
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def read_feed_stream(spark: SparkSession, data_dir: str, name: str,
+def read_feed_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Stream the Parquet files of feed ``name`` landing in ``folder``.
+
+    Files matching ``pattern`` (default ``<name>.parquet``) are picked up as
+    they appear; each is read once, tracked by the query's checkpoint.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", pattern or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(folder)
 
 
 # ------------------------------------------------------------- ingest
@@ -169,7 +175,7 @@ def orders_cdc_stream_upsert(spark: SparkSession, data_dir: str,
     from tierlake.plans.quality import trusted_orders
     from tierlake.session import new_work_dir
     from tierlake.sources.raw import read_table
-    lake = Lake(spark, root or new_work_dir(spark, "stream-cdc"))
+    lake = Lake(spark, root) if root else Lake(spark, new_work_dir(spark, "stream-cdc"), fresh=True)
     start, _ = trusted_orders(read_table(spark, data_dir, "raw_orders"))
     stream_orders_upsert(lake, start, read_feed_stream(spark, data_dir, "order_changes"))
     return current_orders_from_state(lake)
