@@ -179,3 +179,12 @@ def orders_cdc_stream_upsert(spark: SparkSession, data_dir: str,
     start, _ = trusted_orders(read_table(spark, data_dir, "raw_orders"))
     stream_orders_upsert(lake, start, read_feed_stream(spark, data_dir, "order_changes"))
     return current_orders_from_state(lake)
+
+
+# Reference answer for DuckDB over order_changes, used by the tests.
+CHANGE_COUNTS_SQL = r"""
+SELECT time_bucket(INTERVAL 1 HOUR, changed_at) AS window_start,
+       lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) AS op, count(*) AS changes
+FROM order_changes WHERE NOT received_at > changed_at + INTERVAL 24 HOURS
+GROUP BY 1, 2
+"""
