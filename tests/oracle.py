@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the input tables and compare with Spark results."""
+"""Run expected-answer SQL in DuckDB over the input tables and compare with Spark results."""
 
 from __future__ import annotations
 

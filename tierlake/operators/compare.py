@@ -52,7 +52,3 @@ def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return set_and_bag_difference(left, right).select(
         (F.col("bag_diff") == 0).alias("same_rows"))
 
-
-def one_row(spark, values: dict, ddl: str) -> DataFrame:
-    """A one-row result built from scalars that earlier Spark jobs computed."""
-    return spark.createDataFrame([tuple(values.values())], ddl)

@@ -338,7 +338,7 @@ def table_growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_growth_of(events, files)
 
 
-# Reference answers for DuckDB over the metadata tables, used by the tests.
+# Expected answers stated as SQL for DuckDB over the metadata tables, used by the tests.
 # The recursive walks below enumerate ancestors one step at a time; they are
 # fine for test-sized logs and state the expected results plainly.
 _SNAP = "('append', 'overwrite', 'delete')"

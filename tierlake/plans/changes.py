@@ -91,7 +91,7 @@ def q3_current_orders(spark: SparkSession, data_dir: str, segment: str = q3.SEGM
                                 read_table(spark, data_dir, "raw_lineitem"), segment, cutoff, k)
 
 
-# Reference answers for DuckDB, used by the tests.
+# Expected answers stated as SQL for DuckDB, used by the tests.
 LATE_CHANGES_SQL = """
 SELECT change_id, orderkey, changed_at, received_at,
        CAST(trunc((epoch_us(received_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS late_sec

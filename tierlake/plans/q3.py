@@ -118,7 +118,7 @@ def q3_all_segments(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                                           cutoff, k)
 
 
-# Reference answers for DuckDB over the raw tables, used by the tests.
+# Expected answers stated as SQL for DuckDB over the raw tables, used by the tests.
 _REVENUE = ("sum(CAST(l.extendedprice AS DECIMAL(18,2)) "
             "* (1 - CAST(l.discount AS DECIMAL(10,4))))")
 

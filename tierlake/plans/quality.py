@@ -136,7 +136,7 @@ def ship_month_orders_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
         F.approx_count_distinct("orderkey", rsd).cast("long").alias("orders_approx"))
 
 
-# Reference answers for DuckDB over the raw tables, used by the tests.
+# Expected answers stated as SQL for DuckDB over the raw tables, used by the tests.
 PRIORITY_COUNTS_SQL = """
 SELECT orderpriority, count(*) AS orders FROM raw_orders GROUP BY orderpriority
 ORDER BY orderpriority NULLS LAST

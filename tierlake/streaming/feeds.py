@@ -181,7 +181,7 @@ def orders_cdc_stream_upsert(spark: SparkSession, data_dir: str,
     return current_orders_from_state(lake)
 
 
-# Reference answer for DuckDB over order_changes, used by the tests.
+# Expected answer stated as SQL for DuckDB over order_changes, used by the tests.
 CHANGE_COUNTS_SQL = r"""
 SELECT time_bucket(INTERVAL 1 HOUR, changed_at) AS window_start,
        lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) AS op, count(*) AS changes
