@@ -62,7 +62,13 @@ def test_stream_upsert_matches_batch_in_any_arrival_order(spark, odd):
     streamed = feeds.current_orders_from_state(lake)
     batch, _ = changes.current_orders_of(read_table(spark, odd, "raw_orders"),
                                          read_table(spark, odd, "order_changes"))
-    assert as_bag(rows_of(streamed)) == as_bag(rows_of(batch))
+    expected = as_bag(rows_of(batch))
+    assert as_bag(rows_of(streamed)) == expected
+    feeds.compact_orders_state(lake)
+    assert as_bag(rows_of(feeds.current_orders_from_state(lake))) == expected
+    feeds.stream_orders_upsert(lake, start, _stream_part(spark, folder, "order_changes"))
+    feeds.compact_orders_state(lake)
+    assert as_bag(rows_of(feeds.current_orders_from_state(lake))) == expected
 
 
 def test_change_counts_stream_matches_sql(spark, sf001):

@@ -10,15 +10,17 @@
   id (overwritten on a replay), so results are exactly once; the final
   counts sum the partials.
 * ``stream_orders_upsert``: the change feed merged into the current orders
-  table micro-batch by micro-batch. The table keeps, per order, the rank
-  (changed_at, received_at, change_id) of the change it reflects, and a
+  micro-batch by micro-batch, merge-on-read. Each batch writes its per-key
+  winning changes under its batch id; the table keeps, per order, the rank
+  (changed_at, received_at, change_id) of the change it reflects and a
   tombstone for deletes, so an older change arriving late never overwrites a
-  newer one. The last applied batch id is stored in the table log, so a
-  replayed batch after a restart is skipped.
+  newer one. Compaction folds pending batches into a new base version and
+  records the last folded batch id, so replays after a restart are skipped.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,18 +111,21 @@ def change_counts_stream(spark: SparkSession, data_dir: str, root: str | None =
 
 # ------------------------------------------------------------- upsert
 STATE_TABLE = ("silver", "tpch", "orders_current_state")
+RANK_TYPE = "struct<changed_at:timestamp_ntz,received_at:timestamp_ntz,change_id:bigint>"
+WINNER_COLUMNS = ["orderkey", "op", *CHANGE_VALUES, "rank"]
+WINNER_SCHEMA = (f"orderkey bigint, op string, orderstatus string, orderpriority string, "
+                 f"totalprice double, shippriority int, rank {RANK_TYPE}")
 
 
 def initial_state(start: DataFrame) -> DataFrame:
     """Trusted start rows: no change applied yet, not deleted."""
-    rank = F.lit(None).cast("struct<changed_at:timestamp_ntz,received_at:timestamp_ntz,"
-                            "change_id:bigint>")
+    rank = F.lit(None).cast(RANK_TYPE)
     return start.select(*ORDER_COLUMNS, *[F.col(c).alias(f"base_{c}") for c in BASE_COLUMNS],
                         rank.alias("rank"), F.lit(False).alias("deleted"))
 
 
 def merge_changes(state: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply a batch's winning change per key where it is newer than the state's."""
+    """Apply each key's winning change where it is newer than the state's."""
     w = winners.select("orderkey", F.col("op").alias("_op"), F.col("rank").alias("_rank"),
                        *[F.col(c).alias(f"_new_{c}") for c in CHANGE_VALUES])
     j = state.join(w, "orderkey", "full_outer")
@@ -140,23 +145,57 @@ def merge_changes(state: DataFrame, winners: DataFrame) -> DataFrame:
         .alias("deleted"))
 
 
-def _upsert_batch(lake: Lake):
-    table = lake.table(*STATE_TABLE)
+def _deltas_path(lake: Lake) -> str:
+    return f"{lake.root}/silver/tpch/orders_current_changes"
+
+
+def _folded_batch(lake: Lake) -> int:
+    """The highest batch id already folded into the base version (-1 when none)."""
+    folded = [int(r["summary"]["folded-batch"]) for r in lake.table(*STATE_TABLE).log()
+              if r["summary"] and "folded-batch" in r["summary"]]
+    return max(folded, default=-1)
 
+
+def _upsert_batch(lake: Lake):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = [int(r["summary"].get("batch-id", -1)) for r in table.log() if r["summary"]]
-        if done and batch_id <= max(done):
+        if batch_id <= _folded_batch(lake):
             return
         classified = classify_changes(batch)
         (classified.where(F.col("reason") != "ok").write.mode("overwrite")
          .parquet(f"{lake.root}/_quarantine/order_changes/batch={batch_id}"))
         winners = latest_changes(classified.where(F.col("reason") == "ok").drop("reason"))
-        table.commit(merge_changes(table.read(), winners), event="overwrite",
-                     summary={"batch-id": batch_id})
+        (winners.select(*WINNER_COLUMNS).write.mode("overwrite")
+         .parquet(f"{_deltas_path(lake)}/batch={batch_id}"))
     return handle
 
 
+def pending_winners(lake: Lake) -> DataFrame:
+    """Latest change per key over the batches not yet folded into the base version.
+
+    Each batch wrote only its own per-key winners; picking the latest across
+    batches is a ``max_by`` with partial aggregation, independent of arrival
+    order.
+    """
+    spark = lake.spark
+    try:
+        deltas = spark.read.schema(WINNER_SCHEMA + ", batch bigint").parquet(_deltas_path(lake))
+    except AnalysisException:
+        deltas = spark.createDataFrame([], WINNER_SCHEMA + ", batch bigint")
+    deltas = deltas.where(F.col("batch") > F.lit(_folded_batch(lake)))
+    payload = F.struct("op", *CHANGE_VALUES, "rank")
+    return deltas.groupBy("orderkey").agg(F.max_by(payload, F.col("rank")).alias("w")).select(
+        "orderkey", "w.op", *[F.col(f"w.{c}").alias(c) for c in CHANGE_VALUES], "w.rank")
+
+
 def stream_orders_upsert(lake: Lake, start: DataFrame, changes: DataFrame) -> None:
+    """Merge the change feed into the current orders, one micro-batch at a time.
+
+    Merge-on-read: a micro-batch writes only its own per-key winners under a
+    folder named by its batch id (a replay overwrites the same folder), so its
+    cost grows with the batch, not with the table. Readers fold the pending
+    winners into the base version; ``compact_orders_state`` makes that fold
+    the new base version.
+    """
     table = lake.table(*STATE_TABLE)
     if not table.exists():
         table.replace(initial_state(start))
@@ -166,8 +205,24 @@ def stream_orders_upsert(lake: Lake, start: DataFrame, changes: DataFrame) -> No
     query.awaitTermination()
 
 
+def compact_orders_state(lake: Lake) -> None:
+    """Fold every pending batch into a new base version of the current orders."""
+    spark = lake.spark
+    table = lake.table(*STATE_TABLE)
+    try:
+        batches = spark.read.schema("orderkey bigint, batch bigint").parquet(_deltas_path(lake))
+        last = batches.agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        last = None
+    if last is None or last <= _folded_batch(lake):
+        return
+    table.commit(merge_changes(table.read(), pending_winners(lake)), event="overwrite",
+                 summary={"folded-batch": last})
+
+
 def current_orders_from_state(lake: Lake) -> DataFrame:
-    return lake.table(*STATE_TABLE).read().where(~F.col("deleted")).select(*ORDER_COLUMNS)
+    merged = merge_changes(lake.table(*STATE_TABLE).read(), pending_winners(lake))
+    return merged.where(~F.col("deleted")).select(*ORDER_COLUMNS)
 
 
 def orders_cdc_stream_upsert(spark: SparkSession, data_dir: str,
@@ -178,6 +233,7 @@ def orders_cdc_stream_upsert(spark: SparkSession, data_dir: str,
     lake = Lake(spark, root) if root else Lake(spark, new_work_dir(spark, "stream-cdc"), fresh=True)
     start, _ = trusted_orders(read_table(spark, data_dir, "raw_orders"))
     stream_orders_upsert(lake, start, read_feed_stream(spark, data_dir, "order_changes"))
+    compact_orders_state(lake)
     return current_orders_from_state(lake)
 
 
