@@ -68,6 +68,16 @@ def test_plan_pushes_filters_prunes_columns_and_takes_top_k(spark, sf001):
     assert "BatchEvalPython" not in formatted and "ArrowEvalPython" not in formatted
 
 
+def test_per_segment_top_k_limits_rows_before_the_shuffle(spark, sf001):
+    df = q3.q3_all_segments(spark, sf001)
+    formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    tree = formatted.split("\n\n")[0].splitlines()
+    limits = [i for i, line in enumerate(tree) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
+    # A partial limit sits below (after, in the printed tree) the shuffle of the final one.
+    assert len(limits) >= 2 and any(limits[0] < e < limits[-1] for e in exchanges)
+
+
 def test_refresh_gold_matches_direct_and_rerun_does_not_duplicate(spark, sf001):
     lake = Lake(spark, tempfile.mkdtemp(prefix="refresh-"), fresh=True)
     feeds = read_order_feeds(spark, sf001)

@@ -108,17 +108,19 @@ def _jump(state: DataFrame, weights: tuple[str, ...] = ()) -> DataFrame:
           .alias(f"s_{w}") for w in weights])
 
 
-def build_lineage(nodes: DataFrame, max_rounds: int = 62, weights: tuple[str, ...] = ()) -> Lineage:
+def build_lineage(nodes: DataFrame, max_rounds: int = 62, weights: tuple[str, ...] = (),
+                  doublings_per_job: int = 2) -> Lineage:
     """Pointer jumping over (table_id, node, parent[, weight columns]).
 
     State per node: ``a`` its 2^k-th ancestor (NULL past the root), ``t`` the
     farthest ancestor reached so far, ``d`` the distance to it and, for each
     weight column w, ``s_w`` the sum of w from the node up to ``t``
     (excluding ``t``); with the root's own weight added this is the sum of w
-    over the node and all its ancestors. Two
-    doublings run per job; the result is written as Parquet under a fresh
-    folder of the session's checkpoint directory and read back, which cuts
-    the plan and survives executor loss. An observed count of nodes that
+    over the node and all its ancestors. Several doublings run per job (the
+    plan of one job repeats the previous state 2^doublings times, which
+    exchange reuse collapses); the result is written as Parquet under a
+    fresh folder of the session's checkpoint directory and read back, which
+    cuts the plan and survives executor loss. An observed count of nodes that
     still have an ancestor to jump to ends the loop without an extra job.
     """
     spark = nodes.sparkSession
@@ -148,10 +150,12 @@ def build_lineage(nodes: DataFrame, max_rounds: int = 62, weights: tuple[str, ..
         if k >= max_rounds:
             raise LineageCycle("parent links do not reach a root")
         state = spark.read.parquet(f"{work}/round={k}")
-        one = _jump(state, weights)
-        two = _jump(one, weights)
-        active = write_rounds([(k + 1, one), (k + 2, two)])
-        k += 2
+        parts = []
+        for step in range(1, doublings_per_job + 1):
+            state = _jump(state, weights)
+            parts.append((k + step, state))
+        active = write_rounds(parts)
+        k += doublings_per_job
     final = spark.read.parquet(f"{work}/round={k}")
     levels = (spark.read.parquet(work).where(F.col("a").isNotNull())
               .select("table_id", "node", F.col("round").alias("k"), F.col("a").alias("anc")))
