@@ -198,7 +198,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = No
 def _silver_lake(spark: SparkSession, data_dir: str, segment: str, cutoff: str,
                  codec: str = "ZSTD", lines: bool = True) -> Lake:
     lake = open_lake(spark, None, "silver")
-    ingest_bronze(lake, read_order_feeds(spark, data_dir), codec=codec)
+    tables = BRONZE_TABLES if lines else ("customer", "orders")
+    ingest_bronze(lake, read_order_feeds(spark, data_dir), codec=codec, tables=tables)
     build_segment_orders(lake, segment, cutoff, codec)
     if lines:
         build_order_lines(lake, cutoff, codec)

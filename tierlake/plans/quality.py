@@ -136,6 +136,31 @@ def ship_month_orders_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
         F.approx_count_distinct("orderkey", rsd).cast("long").alias("orders_approx"))
 
 
+def supplier_share_report(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The suppliers with the most order lines, with their share of all lines and revenue.
+
+    Sizes the skew that joins and aggregations on ``suppkey`` must absorb
+    (one supplier may ship a large part of all lines). Counting per supplier
+    aggregates partially on the map side, so the hot supplier costs one row
+    per task in the shuffle; the shares divide by the grand totals, taken
+    from the per-supplier counts as one small aggregate row.
+    """
+    from tierlake.functions.money import exact_sum, line_revenue, to_double
+    from tierlake.operators.ranking import top_k
+    lines = read_table(spark, data_dir, "raw_lineitem")
+    per = lines.groupBy("suppkey").agg(
+        F.count(F.lit(1)).alias("lines"),
+        exact_sum(line_revenue("extendedprice", "discount")).alias("revenue"))
+    totals = per.agg(F.sum("lines").alias("all_lines"),
+                     F.sum("revenue").cast("double").alias("all_revenue")).first()
+    best = top_k(per, [F.col("lines").desc(), F.col("suppkey").asc_nulls_last()], top)
+    return best.select(
+        "suppkey", "lines", (F.col("lines") / F.lit(totals["all_lines"])).alias("line_share"),
+        to_double("revenue").alias("revenue"),
+        (to_double("revenue") / F.lit(totals["all_revenue"])).alias("revenue_share")).orderBy(
+        F.col("lines").desc(), F.col("suppkey").asc_nulls_last())
+
+
 # Expected answers stated as SQL for DuckDB over the raw tables, used by the tests.
 PRIORITY_COUNTS_SQL = """
 SELECT orderpriority, count(*) AS orders FROM raw_orders GROUP BY orderpriority
@@ -188,3 +213,15 @@ SELECT reason, count(*) AS rows_cnt FROM (
     ELSE 'ok' END AS reason
   FROM raw_orders o) GROUP BY reason
 """
+
+SUPPLIER_SHARE_SQL = """
+WITH per AS (
+  SELECT suppkey, count(*) AS lines,
+         sum(CAST(extendedprice AS DECIMAL(18,2)) * (1 - CAST(discount AS DECIMAL(10,4))))
+           AS revenue
+  FROM raw_lineitem GROUP BY suppkey),
+tot AS (SELECT sum(lines) AS all_lines, sum(revenue) AS all_revenue FROM per)
+SELECT suppkey, lines, lines / all_lines AS line_share, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue / all_revenue AS DOUBLE) AS revenue_share
+FROM per, tot ORDER BY lines DESC, suppkey NULLS LAST LIMIT 20
+"""
