@@ -28,9 +28,7 @@ FOOTER_NAME = {"GZIP": "GZIP", "SNAPPY": "SNAPPY", "NONE": "UNCOMPRESSED", "ZSTD
 
 
 def _bronze_files(lake: Lake) -> DataFrame:
-    paths = [lake.table("bronze", NAMESPACE, t)._made_by(
-        lake.table("bronze", NAMESPACE, t).current_snapshot_id())["data_path"]
-        for t in BRONZE_TABLES]
+    paths = [lake.table("bronze", NAMESPACE, t).data_path() for t in BRONZE_TABLES]
     out = None
     for p in paths:
         part = list_parquet_files(lake.spark, p)
@@ -48,10 +46,8 @@ def compare_codecs(spark: SparkSession, feeds: dict[str, DataFrame], lake: Lake,
         for tbl in BRONZE_TABLES:
             with runlog.run(f"load-{codec}", f"CREATE TABLE bronze.tpch.{tbl} AS SELECT * "
                                             f"FROM raw_{tbl}") as entry:
-                ingest_bronze(lake, feeds, codec=codec, tables=(tbl,))
-                entry["rows"] = lake.table("bronze", NAMESPACE, tbl).read().count()
+                entry["rows"] = ingest_bronze(lake, feeds, codec=codec, tables=(tbl,))[tbl]
         b = read_bronze(lake)
-        answer = None
         for phase in PHASES:
             if phase == "cold":
                 spark.catalog.clearCache()

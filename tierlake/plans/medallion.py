@@ -53,10 +53,17 @@ def with_lineage(df: DataFrame, source_label: str) -> DataFrame:
 
 
 def ingest_bronze(lake: Lake, feeds: dict[str, DataFrame], source_label: str = "raw",
-                  codec: str = "ZSTD", tables: tuple[str, ...] = BRONZE_TABLES) -> None:
-    """Drop and rebuild each Bronze table from its feed, one append snapshot each."""
+                  codec: str = "ZSTD", tables: tuple[str, ...] = BRONZE_TABLES) -> dict[str, int]:
+    """Drop and rebuild each Bronze table from its feed, one append snapshot each.
+
+    Returns the rows written per table, counted during the write.
+    """
+    written = {}
     for tbl in tables:
-        lake.table("bronze", NAMESPACE, tbl).replace(with_lineage(feeds[tbl], source_label), codec)
+        metrics = lake.table("bronze", NAMESPACE, tbl).replace(
+            with_lineage(feeds[tbl], source_label), codec)
+        written[tbl] = int(metrics["added-records"])
+    return written
 
 
 def bronze_summary(lake: Lake, source_label: str = "raw",
@@ -318,7 +325,7 @@ def bronze_demo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for tbl in BRONZE_TABLES:
         t = lake.table("bronze", NAMESPACE, tbl)
-        data_path = t._made_by(t.current_snapshot_id())["data_path"]
+        data_path = t.data_path()
         files = list_data_files(spark, data_path).count()
         rows_cnt = t.read().count()
         rows.append((tbl, rows_cnt, len(t.ancestry()), files > 0))
@@ -355,7 +362,7 @@ def compact(table: VersionedTable, target_file_bytes: int = 128 * 1024 * 1024) -
     """
     from tierlake.plans.catalog import list_data_files
     spark = table.spark
-    before_path = table._made_by(table.current_snapshot_id())["data_path"]
+    before_path = table.data_path()
     stats = list_data_files(spark, before_path).agg(
         F.count(F.lit(1)).alias("files"), F.sum("file_size_in_bytes").alias("bytes")).first()
     files_before, total = stats["files"], stats["bytes"] or 0
@@ -373,9 +380,9 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table("bronze", NAMESPACE, "lineitem")
     first = table.current_snapshot_id()
     compact(table)
-    files_before = list_data_files(spark, table._made_by(first)["data_path"]).count()
+    files_before = list_data_files(spark, table.data_path(first)).count()
     files_after = list_data_files(
-        spark, table._made_by(table.current_snapshot_id())["data_path"]).count()
+        spark, table.data_path()).count()
     diff = set_and_bag_difference(table.read(first), table.read())
     return diff.select(F.col("left_rows").alias("rows_before"),
                        F.col("right_rows").alias("rows_after"),
