@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.session import shared_dir
+
 
 def revenue_order(revenue: str = "revenue") -> list[Column]:
     """Highest revenue first, NULL last; ties to the earlier orderdate, then the smaller key."""
@@ -37,17 +39,24 @@ def ordered_next(df: DataFrame, key: str, order: list[str], value: str, out: str
     key spreads over several partitions; each partition computes the lead
     within its own slice, and the last row of each slice takes the first row
     of the next slice of the same key (one small row per slice).
+
+    Range bounds come from sampling, so two evaluations could cut slices
+    differently; the sliced rows are therefore checkpointed once (into the
+    session's checkpoint folder) and both the rows and the slice heads are
+    read from that single copy.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
     w = Window.partitionBy(key, "_slice").orderBy(*order)
-    local = ranged.withColumn(out, F.lead(value).over(w)).withColumn(
-        "_last", F.lead(F.lit(1)).over(w).isNull())
-    heads = (ranged.groupBy(key, "_slice")
-             .agg(F.min_by(F.col(value), F.struct(*order)).alias("_head")))
+    local = (ranged.withColumn(out, F.lead(value).over(w))
+             .withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
+             .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+             .checkpoint(eager=True))
+    heads = local.where("_first").select(key, "_slice", F.col(value).alias("_head"))
     nxt = heads.withColumn("_next_head", F.lead("_head").over(
         Window.partitionBy(key).orderBy("_slice"))).select(key, "_slice", "_next_head")
     return (local.join(nxt, [key, "_slice"], "left")
             .withColumn(out, F.when(F.col("_last"), F.col("_next_head")).otherwise(F.col(out)))
-            .drop("_slice", "_last", "_next_head"))
+            .drop("_slice", "_first", "_last", "_next_head"))
