@@ -44,6 +44,25 @@ def build_session(master: str = "local[*]", app_name: str = "tierlake",
     return spark
 
 
+def sizing_for(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024,
+               split_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of Parquet on ``cores`` executor cores.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    before AQE coalesces the small ones, and never fewer than 2x the cores so
+    every core has work; scan splits are ``split_bytes``. For 100 TB on 8,000
+    cores this gives about 400,000 shuffle partitions, which AQE then trims to
+    what the joins and aggregations actually produce.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The checkpoint folder of the session, set up locally when missing."""
     sc = spark.sparkContext
