@@ -18,6 +18,7 @@ D = dt.date
 
 
 def _feeds(spark, customers, orders, lines):
+    # The rows passed in are made up for the tests, not taken from any feed.
     c = spark.createDataFrame(customers, "custkey bigint, mktsegment string")
     o = spark.createDataFrame(
         orders, "orderkey bigint, custkey bigint, orderdate date, shippriority int")
@@ -95,6 +96,7 @@ def test_reconcile_counts_changed_missing_and_duplicated_rows(spark, sf001):
     expected = q3.q3_direct(spark, sf001)
     rows = expected.collect()
     schema = expected.schema
+    # Deliberately corrupted copies of the answer, made up for this test.
     changed = [rows[0].asDict() | {"revenue": rows[0].revenue + 1.0}] + [r.asDict() for r in rows[1:]]
     missing = [r.asDict() for r in rows[1:]]
     duplicated = [r.asDict() for r in rows] + [rows[0].asDict()]

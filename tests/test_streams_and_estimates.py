@@ -21,7 +21,11 @@ from tierlake.streaming import feeds
 
 
 def _split_feed(spark, base: str, name: str, parts: int, seed: int = 7) -> str:
-    """Copy one feed into a landing folder as several files in shuffled row order."""
+    """Copy one feed into a landing folder as several files in shuffled row order.
+
+    The shuffled split is made up for the test, to show that arrival order and
+    batch boundaries do not change the result.
+    """
     folder = tempfile.mkdtemp(prefix="landing-")
     pdf = pd.read_parquet(os.path.join(base, f"{name}.parquet"))
     pdf = pdf.sample(frac=1.0, random_state=seed).reset_index(drop=True)
