@@ -10,9 +10,10 @@ never meets it. The visible total of S is then the sum of these weights over
 S and its ancestors, which the pointer-jumping lineage computes for every
 snapshot at once.
 
-Classifying a removal needs one ancestor test (binary lifting). Nested
-removals of the same file (one removing snapshot below another) are found by
-comparing the removals within one file's own list.
+Classifying a removal needs one ancestor test (binary lifting), run once per
+distinct (deeper node, distance, shallower node) triple. Nested removals of
+the same file (one removing snapshot below another) are found by comparing
+the removals within one file's own list, only for files that have several.
 """
 
 from __future__ import annotations
@@ -21,48 +22,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.lineage import build_lineage, lineage_nodes, snapshot_rows
+from tierlake.session import shared_dir
+
+
+def _node_weights(plus: DataFrame, minus: DataFrame) -> DataFrame:
+    return plus.unionByName(minus).groupBy("table_id", "node").agg(
+        F.sum("rc").alias("w_rows"), F.sum("sz").alias("w_bytes"))
+
+
+def _with_weights(nodes: DataFrame, w: DataFrame) -> DataFrame:
+    return nodes.join(w, ["table_id", "node"], "left").select(
+        "table_id", "node", "parent", F.coalesce("w_rows", F.lit(0)).alias("w_rows"),
+        F.coalesce("w_bytes", F.lit(0)).alias("w_bytes"))
 
 
 def visible_totals(events: DataFrame, files: DataFrame) -> DataFrame:
-    nodes = lineage_nodes(events)
-    lin = build_lineage(nodes)
-    depth = lin.depth
+    """Rows and bytes of visible data files after every snapshot-making commit.
+
+    Fast path: the lineage is built once with the plain weights (add at the
+    adding snapshot, subtract at every removing snapshot). The same lineage
+    classifies each removal; only when some file needs other weights (a
+    removal at or above its adding snapshot, one beside its branch, or nested
+    removals) is a second pass run with the corrected weights.
+    """
+    shared_dir(events.sparkSession)
+    nodes = lineage_nodes(events).checkpoint(eager=True)
+    depth_cols = ["table_id", "node"]
     data = files.where(F.col("content") == 0).select(
         "file_path", "table_id", F.col("snapshot_id").alias("A"), "removed_in",
         F.col("record_count").alias("rc"), F.col("file_size_in_bytes").alias("sz"))
-    added = data.join(depth.select("table_id", F.col("node").alias("A"), F.col("depth").alias("dA")),
-                      ["table_id", "A"])
-    removals = (added.select("file_path", "table_id", "A", "dA", F.explode("removed_in").alias("R"))
+    node_keys = nodes.select(*depth_cols)
+    added = data.join(node_keys.withColumnRenamed("node", "A"), ["table_id", "A"], "left_semi")
+    entries = (added.select("file_path", "table_id", "rc", "sz", F.explode("removed_in").alias("R"))
+               .join(node_keys.withColumnRenamed("node", "R"), ["table_id", "R"], "left_semi"))
+    plain = _node_weights(
+        added.select("table_id", F.col("A").alias("node"), "rc", "sz"),
+        entries.select("table_id", F.col("R").alias("node"), (-F.col("rc")).alias("rc"),
+                       (-F.col("sz")).alias("sz")))
+    lin = build_lineage(_with_weights(nodes, plain), weights=("w_rows", "w_bytes"))
+    depth = lin.depth.select("table_id", "node", "depth")
+
+    with_da = added.join(depth.select("table_id", F.col("node").alias("A"),
+                                      F.col("depth").alias("dA")), ["table_id", "A"])
+    removals = (with_da.select("file_path", "table_id", "A", "dA", F.explode("removed_in").alias("R"))
                 .join(depth.select("table_id", F.col("node").alias("R"), F.col("depth").alias("dR")),
                       ["table_id", "R"]))
-    q = removals.withColumn("up_a", F.col("dA") - F.col("dR")).withColumn(
-        "up_r", F.col("dR") - F.col("dA"))
-    q = lin.ancestor_at(q, "A", "up_a", "anc_of_a")
-    q = lin.ancestor_at(q, "R", "up_r", "anc_of_r")
-    hidden = q.where(F.col("anc_of_a") == F.col("R")).select("file_path").distinct()
-    below = q.where((F.col("up_r") > 0) & (F.col("anc_of_r") == F.col("A"))).select(
+    # One ancestor test per distinct (lower node, distance, upper node) pair:
+    # climb from the deeper of A and R by the depth difference and compare.
+    r_above = F.col("dR") <= F.col("dA")
+    rel = removals.select(
+        "file_path", "table_id", "A", "R", "dR", r_above.alias("r_above"),
+        F.when(r_above, F.col("A")).otherwise(F.col("R")).alias("lower"),
+        F.when(r_above, F.col("R")).otherwise(F.col("A")).alias("upper"),
+        F.abs(F.col("dA") - F.col("dR")).alias("steps"))
+    tests = rel.select("table_id", "lower", "steps", "upper").distinct()
+    tested = lin.ancestor_at(tests, "lower", "steps", "anc").select(
+        "table_id", "lower", "steps", "upper", (F.col("anc") == F.col("upper")).alias("related"))
+    # Several actions below read the classified removals; checkpoint them once.
+    rel = rel.join(tested, ["table_id", "lower", "steps", "upper"]).checkpoint(eager=True)
+    hidden = rel.where(F.col("r_above") & F.col("related")).select("file_path").distinct()
+    below = rel.where(~F.col("r_above") & F.col("related")).select(
         "file_path", "table_id", "R", "dR")
     several = below.groupBy("file_path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    cand = below.join(several.select("file_path"), "file_path", "left_semi")
-    pairs = (cand.alias("hi").join(cand.alias("lo"), "file_path")
-             .where(F.col("hi.dR") < F.col("lo.dR"))
-             .select("file_path", F.col("lo.table_id").alias("table_id"),
-                     F.col("hi.R").alias("R_hi"), F.col("lo.R").alias("R"),
-                     (F.col("lo.dR") - F.col("hi.dR")).alias("up")))
-    nested = lin.ancestor_at(pairs, "R", "up", "anc").where(F.col("anc") == F.col("R_hi")).select(
-        "file_path", "R").distinct()
-    effective = below.join(nested, ["file_path", "R"], "left_anti").join(
-        hidden, "file_path", "left_anti")
-    kept = added.join(hidden, "file_path", "left_anti")
-    plus = kept.select("table_id", F.col("A").alias("node"), "rc", "sz")
-    minus = effective.join(kept.select("file_path", "rc", "sz"), "file_path").select(
-        "table_id", F.col("R").alias("node"), (-F.col("rc")).alias("rc"), (-F.col("sz")).alias("sz"))
-    w = plus.unionByName(minus).groupBy("table_id", "node").agg(
-        F.sum("rc").alias("w_rows"), F.sum("sz").alias("w_bytes"))
-    weighted = nodes.join(w, ["table_id", "node"], "left").select(
-        "table_id", "node", "parent", F.coalesce("w_rows", F.lit(0)).alias("w_rows"),
-        F.coalesce("w_bytes", F.lit(0)).alias("w_bytes"))
-    sums = build_lineage(weighted, weights=("w_rows", "w_bytes")).depth
+    if several.limit(1).count():
+        cand = below.join(several.select("file_path"), "file_path", "left_semi")
+        pairs = (cand.alias("hi").join(cand.alias("lo"), "file_path")
+                 .where(F.col("hi.dR") < F.col("lo.dR"))
+                 .select("file_path", F.col("lo.table_id").alias("table_id"),
+                         F.col("hi.R").alias("R_hi"), F.col("lo.R").alias("R"),
+                         (F.col("lo.dR") - F.col("hi.dR")).alias("up")))
+        nested = lin.ancestor_at(pairs, "R", "up", "anc").where(
+            F.col("anc") == F.col("R_hi")).select("file_path", "R").distinct()
+        below = below.join(nested, ["file_path", "R"], "left_anti")
+    effective = below.join(hidden, "file_path", "left_anti")
+    kept = with_da.join(hidden, "file_path", "left_anti")
+    right = _node_weights(
+        kept.select("table_id", F.col("A").alias("node"), "rc", "sz"),
+        effective.join(kept.select("file_path", "rc", "sz"), "file_path").select(
+            "table_id", F.col("R").alias("node"), (-F.col("rc")).alias("rc"),
+            (-F.col("sz")).alias("sz")))
+    p = plain.select(*depth_cols, F.col("w_rows").alias("p_rows"), F.col("w_bytes").alias("p_bytes"))
+    r = right.select(*depth_cols, F.col("w_rows").alias("r_rows"), F.col("w_bytes").alias("r_bytes"))
+    zero = F.lit(0)
+    differ = (p.join(r, depth_cols, "full_outer")
+              .where((F.coalesce("p_rows", zero) != F.coalesce("r_rows", zero))
+                     | (F.coalesce("p_bytes", zero) != F.coalesce("r_bytes", zero)))
+              .limit(1).count())
+    sums = lin.depth
+    if differ:
+        sums = build_lineage(_with_weights(nodes, right), weights=("w_rows", "w_bytes")).depth
     return (snapshot_rows(events).select("table_id", "seq", "snapshot_id", "committed_at")
             .join(sums.select("table_id", F.col("node").alias("snapshot_id"),
                               F.col("path_w_rows").cast("long").alias("rows_cnt"),
