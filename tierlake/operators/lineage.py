@@ -188,7 +188,8 @@ def current_ancestors(events: DataFrame, lineage: Lineage | None = None) -> tupl
     flagged = q.select("table_id", "node", "current_id", "depth",
                        F.coalesce(F.col("_at") == F.col("node"), F.lit(False))
                        .alias("is_current_ancestor"))
-    return flagged, lineage
+    # Node-sized and read by several joins downstream: materialize it once.
+    return flagged.checkpoint(eager=True), lineage
 
 
 def file_flags(files: DataFrame, path_nodes: DataFrame) -> DataFrame:
