@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import normalized_upper
-from tierlake.operators.quality import key_exists, reason_counts, unique_by_key, with_reason
+from tierlake.operators.quality import (
+    key_exists, reason_counts, tag_by_key, unique_by_key, with_reason)
 from tierlake.plans.medallion import open_lake, ship_month
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import read_table
@@ -87,12 +88,15 @@ def trusted_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dedupe_raw_orders(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """One trusted row per order key; conflicting and NULL-key rows quarantined.
+
+    Both sides come out of one dedupe pass and one write, partitioned by
+    ``reason`` ('ok' for trusted rows), so the clean read prunes to one
+    partition.
+    """
     lake = open_lake(spark, lake_root, "quality")
-    trusted, conflicts = trusted_orders(read_table(spark, data_dir, "raw_orders"))
-    lake.table("silver", NAMESPACE, "orders_quarantine").replace(conflicts)
-    table = lake.table("silver", NAMESPACE, "orders_trusted")
-    table.replace(trusted)
-    return table.read()
+    tagged = tag_by_key(read_table(spark, data_dir, "raw_orders"), "orderkey")
+    return clean_rows(write_checked(lake, "orders_deduped", tagged))
 
 
 def orphan_lines_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
