@@ -175,3 +175,6 @@ def test_partitioned_bronze_prunes_by_ship_month(spark, sf001):
     expected = read_table(spark, sf001, "raw_lineitem").where(
         F.col("shipdate") > F.lit(D(1995, 3, 15))).count()
     assert df.count() == expected
+    feeds = read_order_feeds(spark, sf001)
+    on_partitioned = q3.shipping_priority(feeds["customer"], feeds["orders"], t.read())
+    assert on_partitioned.collect() == q3.q3_direct(spark, sf001).collect()
