@@ -178,3 +178,16 @@ def test_partitioned_bronze_prunes_by_ship_month(spark, sf001):
     feeds = read_order_feeds(spark, sf001)
     on_partitioned = q3.shipping_priority(feeds["customer"], feeds["orders"], t.read())
     assert on_partitioned.collect() == q3.q3_direct(spark, sf001).collect()
+
+
+def test_filters_on_versioned_reads_reach_the_parquet_scan(spark, sf001):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="pushdown-"), fresh=True)
+    medallion.ingest_bronze(lake, read_order_feeds(spark, sf001), tables=("lineitem",))
+    t = lake.table("bronze", "tpch", "lineitem")
+    t.rename_column("shipdate", "ship_date")
+    df = t.read().where(F.col("ship_date") > F.lit(D(1995, 3, 15))).select("orderkey", "ship_date")
+    formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    scan = [ln for ln in formatted.splitlines()
+            if ln.startswith("PushedFilters") or ln.startswith("ReadSchema")]
+    assert any("GreaterThan(c11,1995-03-15)" in ln for ln in scan), scan
+    assert any(ln == "ReadSchema: struct<c1:bigint,c11:date>" for ln in scan), scan
