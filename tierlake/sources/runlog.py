@@ -3,7 +3,7 @@
 Each entry has the columns of ``query_log`` (query_id, source, user_name,
 query, state, error_code, created, started, end, output_rows), so the
 run-time reports read it exactly like the engine history. Entries collect
-on the driver (a few per job) and are appended to a Parquet table in one
+on the Spark driver (a few per job) and are appended to a Parquet table in one
 write per batch.
 """
 
