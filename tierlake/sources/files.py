@@ -26,32 +26,35 @@ def list_parquet_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("length").alias("file_size_in_bytes")))
 
 
-def _open(path: str):
-    import pyarrow.fs as pafs
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem().open_input_file(local)
-    fs, inner = pafs.FileSystem.from_uri(path)
-    return fs.open_input_file(inner)
-
-
-def _footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.parquet as pq
-    for pdf in batches:
-        counts, codecs = [], []
-        for path in pdf["file_path"]:
-            with _open(path) as handle:
-                meta = pq.ParquetFile(handle).metadata
-            names = {meta.row_group(i).column(j).compression
-                     for i in range(meta.num_row_groups) for j in range(meta.num_columns)}
-            counts.append(meta.num_rows)
-            codecs.append(",".join(sorted(names)) if names else None)
-        yield pdf.assign(record_count=counts, codec=codecs)[
-            ["file_path", "file_size_in_bytes", "record_count", "codec"]]
-
-
 def with_footers(listing: DataFrame) -> DataFrame:
-    """Add each file's row count and compression codec (as named in its footer)."""
-    return listing.select("file_path", "file_size_in_bytes").mapInPandas(_footers, FOOTER_SCHEMA)
+    """Add each file's row count and compression codec (as named in its footer).
+
+    The per-batch function is defined here, not at module level, so Spark
+    ships it by value: executors need pyarrow, not this package.
+    """
+
+    def open_file(path: str):
+        import pyarrow.fs as pafs
+        if path.startswith("file:"):
+            local = path[len("file:"):]
+            while local.startswith("//"):
+                local = local[1:]
+            return pafs.LocalFileSystem().open_input_file(local)
+        fs, inner = pafs.FileSystem.from_uri(path)
+        return fs.open_input_file(inner)
+
+    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.parquet as pq
+        for pdf in batches:
+            counts, codecs = [], []
+            for path in pdf["file_path"]:
+                with open_file(path) as handle:
+                    meta = pq.ParquetFile(handle).metadata
+                names = {meta.row_group(i).column(j).compression
+                         for i in range(meta.num_row_groups) for j in range(meta.num_columns)}
+                counts.append(meta.num_rows)
+                codecs.append(",".join(sorted(names)) if names else None)
+            yield pdf.assign(record_count=counts, codec=codecs)[
+                ["file_path", "file_size_in_bytes", "record_count", "codec"]]
+
+    return listing.select("file_path", "file_size_in_bytes").mapInPandas(footers, FOOTER_SCHEMA)
