@@ -26,18 +26,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def load_encoder(content: bytes) -> Callable[[str], bytes]:
-    """An encoder for the content of a ``tokenizers`` .json or ``sentencepiece`` .model file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if content[:1] != b"{":
-        import sentencepiece
-        processor = sentencepiece.SentencePieceProcessor(model_proto=content)
-        return lambda text: np.array(processor.encode(text, num_threads=1), dtype="<u4").tobytes()
-    if json.loads(content)["model"].get("end_of_word_suffix"):
+    """An encoder for the content of a ``tokenizers`` .json or ``sentencepiece`` .model file.
+
+    Load it on the driver: tasks get what was compiled, and open the libraries themselves.
+    """
+    if content[:1] == b"{" and json.loads(content)["model"].get("end_of_word_suffix"):
         return WordEncoder(content)
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(content.decode())
-    return lambda text: np.array(
-        tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    return TextEncoder(content)
+
+
+class TextEncoder:
+    """Encodes each text as a whole."""
+
+    def __init__(self, content: bytes):
+        self.content, self.encode = content, None
+
+    def __call__(self, text: str) -> bytes:
+        if self.encode is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            if self.content[:1] == b"{":
+                from tokenizers import Tokenizer
+                tokenizer = Tokenizer.from_str(self.content.decode())
+                self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+            else:
+                import sentencepiece
+                processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
+                self.encode = lambda text: processor.encode(text, num_threads=1)
+        return np.array(self.encode(text), dtype="<u4").tobytes()
 
 
 class WordEncoder(dict):
@@ -50,32 +65,23 @@ class WordEncoder(dict):
     """
 
     def __init__(self, content: bytes):
-        import tiktoken
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(content.decode())
+        self.whole, self.merge = TextEncoder(content), None
         spec = json.loads(content)
         self.special = [token["content"].lower().encode() for token in spec["added_tokens"]]
         suffix, ids = spec["model"]["end_of_word_suffix"], spec["model"]["vocab"]
-        to_byte = {letter: byte for byte, letter in byte_letters().items()}
+        letters = byte_letters()
+        to_byte = {letter: byte for byte, letter in letters.items()}
         # A zero byte stands for the end of a word; merging it with the letter before it comes first.
-        ranks: dict[bytes, int] = {bytes([byte]): byte for byte in range(256)}
-        own = [0] * 256
-        ends = [(letter + suffix, bytes([byte, 0])) for letter, byte in to_byte.items() if byte]
-        merged = ["".join(pair if isinstance(pair, list) else pair.split(" "))
-                  for pair in spec["model"]["merges"]]
-        for byte, letter in byte_letters().items():
-            own[byte] = ids.get(letter, 0)
-        for token, piece in ends + [(token, None) for token in merged]:
-            if piece is None:
-                core = token.removesuffix(suffix)
-                piece = bytes(to_byte[letter] for letter in core) + b"\0" * (core != token)
-            if piece not in ranks:
-                ranks[piece] = len(own)
+        self.ranks = {bytes([byte]): byte for byte in range(256)}
+        own = [ids.get(letters[byte], 0) for byte in range(256)]
+        merged = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"]["merges"]]
+        for token in [letters[byte] + suffix for byte in range(1, 256)] + ["".join(pair) for pair in merged]:
+            core = token.removesuffix(suffix)
+            piece = bytes(to_byte[letter] for letter in core) + b"\0" * (core != token)
+            if piece not in self.ranks:
+                self.ranks[piece] = len(own)
                 own.append(ids[token])
         self.own = np.array(own, dtype="<u4")
-        self.merge = tiktoken.Encoding(
-            "words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={},
-        )._core_bpe.encode_single_piece
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
@@ -85,14 +91,18 @@ class WordEncoder(dict):
         elif text[-1] in ".," and lower[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self.whole(text)
         self[word] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:
+        if self.merge is None:
+            import tiktoken
+            encoding = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+            self.merge = encoding._core_bpe.encode_single_piece
         data = text.encode().lower()  # of bytes: only A-Z change
         if any(special in data for special in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self.whole(text)
         if len(self) > _MOST_WORDS:
             self.clear()
         return b"".join(map(self.__getitem__, data.split()))

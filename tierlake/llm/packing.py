@@ -33,11 +33,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: i
     is the end token alone. With ``keep_ids`` the column ids holds the tokens
     as little-endian unsigned 32-bit numbers.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoder = load_encoder(tokenizer)
     end = end_id.to_bytes(4, "little")
 
     def cut(batches):
-        encoder = load_encoder(sent.value)
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

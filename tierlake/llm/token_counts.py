@@ -46,13 +46,12 @@ def count_tokens(docs: DataFrame, cache_dir: str, tokenizer: bytes, drops_blanks
     """
     spark = docs.sparkSession
     version = hashlib.sha256(tokenizer).hexdigest()
-    sent = spark.sparkContext.broadcast(tokenizer)
+    encoder = load_encoder(tokenizer)
     keyed = docs.select(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("_text"),
                         content_digest(F.col(text_column), drops_blanks).alias("_digest"))
     known = read_cache(spark, cache_dir).where(F.col("tokenizer") == version)
 
     def encode(batches):
-        encoder = load_encoder(sent.value)
         for batch in batches:
             counts = [len(encoder(text.as_py())) // 4 for text in batch["_text"]]
             yield pa.RecordBatch.from_arrays([batch["_digest"], pa.array(counts, pa.int64())],
