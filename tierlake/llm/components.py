@@ -18,6 +18,13 @@ def _pairs(links: DataFrame, node: str, other: str) -> DataFrame:
     return links.select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other")).where("node != other")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none itself."""
+    every, nodes = links.agg(F.count("*"), F.count_distinct("node")).first()
+    inner = links.select(F.col("node").alias("inner"))
+    return every == nodes and links.join(inner, F.col("other") == F.col("inner"), "left_semi").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (two long columns) with the least node it can reach.
 
@@ -30,18 +37,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     only linked with itself is left out.
     """
     spark = links.sparkSession
-    folder, number, before = new_work_dir(spark, "components"), 0, None
+    folder, number = new_work_dir(spark, "components"), 0
     _pairs(links.toDF("a", "b"), "a", "b").distinct().write.parquet(f"{folder}/0")
     while True:
         links = spark.read.parquet(f"{folder}/{number}")
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
-        if state == before:
+        if _are_stars(links):
             roots = links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
             return links.withColumnRenamed("other", "component").unionByName(roots)
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = _pairs(_with_least(both).where("other > node").select("other", F.least("least", "node").alias("to")),
-                        "other", "to").distinct()
+                        "other", "to")
         smaller = _with_least(larger)
         smaller = _pairs(smaller, "other", "least").unionByName(_pairs(smaller, "node", "least"))
-        before, number = state, number + 1
+        number += 1
         smaller.distinct().write.parquet(f"{folder}/{number}")

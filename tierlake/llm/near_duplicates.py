@@ -70,7 +70,7 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
 
 
 def linked_sets(sets: list[np.ndarray], percent: int, ours: int) -> list[tuple[int, int]]:
-    """Links that join exactly the sets that chains of similar sets join.
+    """Link all sets that chains of similar sets join to one of them, and no others.
 
     Two sets are similar if their intersection is at least ``percent`` of their
     union. Similar sets share one of their rarest shingles, so only sets found
@@ -83,7 +83,8 @@ def linked_sets(sets: list[np.ndarray], percent: int, ours: int) -> list[tuple[i
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(counts, kind="stable")] = np.arange(len(values))
     ends = np.cumsum(sizes)
-    by_rank = [np.sort(rank[ids[end - size:end]]) for end, size in zip(ends, sizes)]
+    ids = rank[ids]
+    by_rank = [np.sort(ids[end - size:end]) for end, size in zip(ends, sizes)]
     # Similar sets share at least percent of the larger one's shingles.
     rarest = [own[:len(own) - -(-percent * len(own) // 100) + 1] for own in by_rank]
     owner = np.repeat(np.arange(len(sets)), [len(own) for own in rarest])
@@ -105,26 +106,33 @@ def linked_sets(sets: list[np.ndarray], percent: int, ours: int) -> list[tuple[i
             if not len(near):
                 continue
             held[by_rank[at]] = True
-            shared = np.array([np.count_nonzero(held[by_rank[other]]) for other in near])
+            if 8 * len(near) > len(sets):
+                shared = np.add.reduceat(held[ids], ends - sizes, dtype=np.int64)[near]
+            else:
+                shared = np.array([np.count_nonzero(held[by_rank[other]]) for other in near])
             held[by_rank[at]] = False
             near = near[100 * shared >= percent * (sizes[near] + sizes[at] - shared)]
             left[near] = False
-            links += [(at, other) for other in near.tolist()]
+            links += [(other, begin) for other in near.tolist()]
             queue += near.tolist()
     return links
 
 
-def verified_links(docs: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
-    """Links between similar nodes of each group, enough to join all that belong together.
-
-    ``members`` has node, doc_id (of a document with that set), n_shingles and
-    component, the group. Large groups are cut into blocks, and each pair of
-    blocks is compared in a task of its own.
-    """
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Cut large groups into blocks. Adds ``blocks``, their number in the group, and ``block``, the member's own."""
     blocks = members.groupBy(F.col("component").alias("group")).agg(
         F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).alias("blocks"))
-    members = members.join(blocks, members["component"] == blocks["group"]).select(
+    return members.join(blocks, members["component"] == blocks["group"]).select(
         F.col("doc_id").alias("of"), "node", "group", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+
+
+def verified_links(docs: DataFrame, members: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links between nodes of each group, enough to join all that belong together.
+
+    ``members`` are in blocks; each pair of a group's blocks is compared in a
+    task of its own. In a group of one block, all linked nodes are linked to the
+    same one.
+    """
     cells = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))).alias("cell")
     texts = docs.join(members, docs["doc_id"].eqNullSafe(members["of"])).select("node", "group", "block", cells, "text")
@@ -167,7 +175,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     nodes = spark.read.parquet(f"{folder}/nodes")
     groups = connected_components(candidate_links(nodes)).withColumnRenamed("node", "member")
     members = nodes.join(groups, nodes["node"] == groups["member"]).select("node", "doc_id", "n_shingles", "component")
-    links = connected_components(verified_links(docs, members, percent, size)).withColumnRenamed("node", "member")
+    in_blocks(members).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    verified_links(docs, members, percent, size).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links").toDF("member", "component")
+    if (members.agg(F.max("blocks")).first()[0] or 0) > 1:
+        links = connected_components(links).withColumnRenamed("node", "member")
     labelled = nodes.join(links, nodes["node"] == links["member"], "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")).withColumnRenamed("component", "of")
