@@ -24,6 +24,8 @@ from tierlake.session import new_work_dir
 KEYS, VALUES = 10, 3
 #: Shingles that one task compares with as many others; larger groups are cut into blocks.
 _BLOCK_SHINGLES = 4_000_000
+#: Up to so many candidates are broadcast to fetch their texts (some 50 MB); more are joined by a shuffle.
+_MOST_BROADCAST = 500_000
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -135,6 +137,8 @@ def verified_links(docs: DataFrame, members: DataFrame, percent: int, size: int)
     """
     cells = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))).alias("cell")
+    if members.count() <= _MOST_BROADCAST:
+        members = F.broadcast(members)
     texts = docs.join(members, docs["doc_id"].eqNullSafe(members["of"])).select("node", "group", "block", cells, "text")
 
     def link(cell: pa.Table) -> pa.Table:
