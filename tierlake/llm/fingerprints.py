@@ -30,7 +30,7 @@ def text_key(text: Column) -> Column:
 
 def _terms(text: Column) -> Column:
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+")
-    return F.explode(F.array_union(F.array(F.lit(_EVERY_TEXT)), words)).alias("word")
+    return F.array_union(F.array(F.lit(_EVERY_TEXT)), words).alias("words")
 
 
 def build_lexicon(docs: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def build_lexicon(docs: DataFrame) -> DataFrame:
     average text, however many texts there are.
     """
     number = docs.count()
-    counts = docs.select(_terms(F.col("text"))).groupBy(F.xxhash64("word").alias("term")).count()
+    counts = docs.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
     idf = F.log(F.lit(float(max(number, 1))) / F.col("count"))
     every = F.xxhash64(F.lit(_EVERY_TEXT))
     return counts.where(idf.between(LEAST_IDF, MOST_IDF) | (F.col("term") == every)).select("term")
@@ -64,7 +64,9 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     without a term of the lexicon has a hash of the whole text in place of every
     part, so it is like no other text but its copies.
     """
-    terms = texts.select(text_key(F.col("text")).alias("key"), _terms(F.col("text"))).select("key", F.xxhash64("word").alias("term"))
+    # The key is made before the words are exploded, else it would be made again for each of them.
+    terms = (texts.select(text_key(F.col("text")).alias("key"), _terms(F.col("text")))
+             .select("key", F.explode("words").alias("word")).select("key", F.xxhash64("word").alias("term")))
     every = F.hash(F.xxhash64(F.lit(_EVERY_TEXT)))
     found = (terms.join(F.broadcast(lexicon), "term").groupBy("key")
              .agg(F.sort_array(F.collect_set(F.hash("term"))).alias("terms"))
