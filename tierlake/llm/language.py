@@ -72,13 +72,13 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 300) -> Languag
     if not len(rows):
         return None
     rows = rows.sort_values(["lang", "features"], ignore_index=True)
-    features = np.stack([np.frombuffer(row, np.float16) for row in rows["features"]]).astype(np.float32)
+    features = np.frombuffer(b"".join(rows.pop("features")), np.float16).reshape(len(rows), -1)
     languages = sorted(rows["lang"].unique())
     code = codewords(len(languages))
     targets = code[np.searchsorted(languages, rows["lang"].to_numpy(str))]
     held = np.arange(len(rows)) % 5 == 4
     weights, bias = fit_linear(features[~held], targets[~held])
-    right = ((features[held] @ weights + bias) * targets[held] > 0).mean(axis=0) if held.any() else np.ones(code.shape[1])
+    right = ((features[held].astype(np.float32) @ weights + bias) * targets[held] > 0).mean(axis=0) if held.any() else np.ones(code.shape[1])
     return LanguageModel(languages, code, weights, bias, np.maximum(right - 0.5, 0.01))
 
 

@@ -37,9 +37,10 @@ def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 300, pena
     n-grams don't drown rare ones; the weights returned undo the scale. Rows of
     the rarer side of a column weigh more.
     """
-    scale = 1 / np.sqrt(features.mean(axis=0) + 1e-5)
-    rows = features * scale
-    norms = np.linalg.norm(rows, axis=1).mean() or 1.0
+    rows = features.astype(np.float32)  # the only copy; features may be stored in fewer bits
+    scale = 1 / np.sqrt(rows.mean(axis=0) + 1e-5)
+    rows *= scale
+    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows)).mean() or 1.0
     rows /= norms
     positive = (targets > 0).mean(axis=0).clip(1e-6, 1 - 1e-6)
     weight = np.where(targets > 0, 0.5 / positive, 0.5 / (1 - positive)) / len(rows)

@@ -65,14 +65,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
     if rows["quality"].nunique() < 2:
         return None
     rows = rows.sort_values(["quality", "features"], ignore_index=True)
-    features = np.stack([np.frombuffer(row, np.float16) for row in rows["features"]]).astype(np.float32)
+    features = np.frombuffer(b"".join(rows.pop("features")), np.float16).reshape(len(rows), -1)
     good = rows["quality"].to_numpy() == 1
     held = np.arange(len(rows)) % 5 == 4
     if len(np.unique(good[held])) < 2 or len(np.unique(good[~held])) < 2:
         held = np.zeros(len(rows), bool)
     weights, bias = fit_linear(features[~held], np.where(good[~held], 1, -1)[:, None].astype(np.float32))
     tried = held if held.any() else ~held
-    slope, shift = fit_calibration((features[tried] @ weights + bias)[:, 0].astype(float), good[tried])
+    slope, shift = fit_calibration((features[tried].astype(np.float32) @ weights + bias)[:, 0].astype(float), good[tried])
     return QualityModel(weights[:, 0], float(bias[0]), slope, shift)
 
 
