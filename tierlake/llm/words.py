@@ -91,7 +91,7 @@ class WordHasher:
         self.tables: dict[int, np.ndarray] = {}
 
     def _powers(self, factor: int, count: int) -> np.ndarray:
-        if len(self.tables.get(factor, ())) < count:
+        if factor not in self.tables or len(self.tables[factor]) < count:
             powers = np.full(max(count, 1 << 19), factor, dtype=np.uint64)
             powers[0] = 1
             self.tables[factor] = np.cumprod(powers, dtype=np.uint64)
