@@ -53,7 +53,7 @@ def test_revenue_is_exact_decimal_arithmetic(spark):
         [(1, i, 0.1, 0.07, D(1995, 4, 1)) for i in range(1, 8)]
         + [(1, 8, 1.005, 0.0, D(1995, 4, 1))])
     row = q3.shipping_priority(c, o, line).first()
-    assert row.revenue == pytest.approx(0.651 + 1.01, abs=0)
+    assert row.revenue == pytest.approx(0.651 + 1.005, abs=0)
 
 
 def test_plan_pushes_filters_prunes_columns_and_takes_top_k(spark, sf001):

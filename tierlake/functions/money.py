@@ -3,7 +3,7 @@
 Prices arrive as doubles with two decimals. Summing doubles gives results
 that depend on the order of addition, so a rounded sum can differ between
 runs and engines. Prices and discounts are therefore cast to decimals
-(lossless for values with up to two and four decimals), multiplied and
+(lossless for up to six and eight decimals), multiplied and
 summed exactly, and cast to double only on output.
 """
 
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(18,2)"
-RATE_TYPE = "decimal(10,4)"
+PRICE_TYPE = "decimal(25,6)"
+RATE_TYPE = "decimal(11,8)"
 # Wide enough for any sum of line revenues: scale of price times rate.
-AMOUNT_TYPE = "decimal(38,6)"
+AMOUNT_TYPE = "decimal(38,14)"
 
 
 def line_revenue(extendedprice: Column | str, discount: Column | str) -> Column:

@@ -19,10 +19,9 @@ with the pointer-jumping lineage of ``tierlake.operators.lineage``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.money import round_half_up
 from tierlake.functions.text import strip_blanks
 from tierlake.operators.lineage import (
     build_lineage, current_ancestors, current_files, file_flags, lineage_nodes, snapshot_rows,
@@ -141,8 +140,7 @@ def storage_report_of(catalog: DataFrame, events: DataFrame, files: DataFrame) -
         F.coalesce("files", F.lit(0)).cast("long").alias("files"),
         F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
     return out.withColumn(
-        "size_mb", round_half_up(F.col("bytes").cast("decimal(38,6)") / F.lit(1048576), 2)
-        .cast("double")).orderBy(F.col("tbl").asc_nulls_last(), "table_id")
+        "size_mb", F.expr("(bytes * 200 + 1048576) div 2097152 / 100")).orderBy(F.col("tbl").asc_nulls_last(), "table_id")
 
 
 def small_files_of(events: DataFrame, files: DataFrame,
@@ -203,6 +201,11 @@ def list_data_files(spark: SparkSession, data_path: str) -> DataFrame:
     return list_parquet_files(spark, data_path)
 
 
+def _without_store(path: str) -> Column:
+    """A path without scheme and host, which listings may add or write in another way."""
+    return F.regexp_replace(path, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+
+
 def lake_metadata(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(table_catalog, table_events, data_files) of a ``Lake``, from its logs and files.
 
@@ -224,13 +227,13 @@ def lake_metadata(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.upper(F.col("props")["write.parquet.compression-codec"]).alias("codec"),
         "created_at", F.map_entries("props").alias("properties"))
     made = snapshot_rows(log).select("table_id", "snapshot_id", "parent_id",
-                                     F.regexp_replace("data_path", "^file:", "").alias("dir"))
+                                     _without_store("data_path").alias("dir"))
     children = made.where(F.col("parent_id").isNotNull()).groupBy("table_id", "parent_id").agg(
         F.sort_array(F.collect_set("snapshot_id")).alias("removed_in")).withColumnRenamed(
         "parent_id", "snapshot_id")
     listing = with_footers(list_parquet_files(spark, f"{lake.root}/*/*/*/data"))
     located = listing.withColumn(
-        "dir", F.regexp_extract(F.regexp_replace("file_path", "^file:", ""), r"^(.*/data/[^/]+)/", 1))
+        "dir", F.regexp_extract(_without_store("file_path"), r"^(.*/data/[^/]+)/", 1))
     files = located.join(made.select("table_id", "snapshot_id", "dir"), "dir").join(
         children, ["table_id", "snapshot_id"], "left").select(
         "file_path", "table_id", "snapshot_id",

@@ -2,8 +2,8 @@
 
 For each codec (ZSTD last, so Bronze ends as ZSTD) the three Bronze tables
 are rebuilt, their files' footers are read to confirm the codec actually
-used, their bytes are totalled, and Q3 on that Bronze runs once cold (after
-clearing Spark's cache) and three times warm. Every load and query run is
+used, their bytes are totalled, and Q3 on that Bronze runs once
+first (cold) and three times after that (warm). Every load and query run is
 recorded in the run log under a ``load-<CODEC>`` or ``q3-<CODEC>-<phase>``
 source tag, which the run-time reports read.
 """
@@ -49,8 +49,6 @@ def compare_codecs(spark: SparkSession, feeds: dict[str, DataFrame], lake: Lake,
                 entry["rows"] = ingest_bronze(lake, feeds, codec=codec, tables=(tbl,))[tbl]
         b = read_bronze(lake)
         for phase in PHASES:
-            if phase == "cold":
-                spark.catalog.clearCache()
             with runlog.run(f"q3-{codec}-{phase}", "SELECT ... shipping priority on Bronze") as entry:
                 answer = q3.shipping_priority(b["customer"], b["orders"], b["lineitem"], segment,
                                               cutoff, k).collect()

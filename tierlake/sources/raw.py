@@ -8,6 +8,7 @@ NULLs for a renamed or retyped column.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -81,7 +82,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
     declared = SCHEMAS[name]
     path = table_path(base_dir, name)
     if check:
-        found = spark.read.parquet(path).schema
+        try:
+            # A Spark job reads the footers of all files; one odd file changes the merged schema.
+            found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            raise SchemaMismatch(f"{path}: files differ in their schemas: {error}") from error
         if _shape(found) != _shape(declared):
             raise SchemaMismatch(
                 f"{path}: expected {declared.simpleString()}, found {found.simpleString()}")

@@ -179,7 +179,9 @@ def pending_winners(lake: Lake) -> DataFrame:
     spark = lake.spark
     try:
         deltas = spark.read.schema(WINNER_SCHEMA + ", batch bigint").parquet(_deltas_path(lake))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         deltas = spark.createDataFrame([], WINNER_SCHEMA + ", batch bigint")
     deltas = deltas.where(F.col("batch") > F.lit(_folded_batch(lake)))
     payload = F.struct("op", *CHANGE_VALUES, "rank")
@@ -212,7 +214,9 @@ def compact_orders_state(lake: Lake) -> None:
     try:
         batches = spark.read.schema("orderkey bigint, batch bigint").parquet(_deltas_path(lake))
         last = batches.agg(F.max("batch")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         last = None
     if last is None or last <= _folded_batch(lake):
         return
