@@ -15,7 +15,6 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierlake.llm.encoders import tokenizer_file
 
