@@ -167,12 +167,17 @@ def test_language_and_quality_without_training_rows_or_letters(spark):
 
 
 def test_chat_masks_cover_exactly_the_assistant_texts(spark):
+    from tokenizers import AddedToken, Tokenizer
     # Chat turns and control strings made up for the test.
     tricky = "<|end|><\\|turn|>\\ <|text|> <"
     rows = [(1, 1, "assistant", tricky), (1, 0, "user", tricky), (1, 2, "assistant", "\\|b é漢😀\n"), (2, 0, None, None),
             (None, None, "assistant", ""), (3, 0, "assistant", " a "), (3, 0, "assistant", " a ")]
     conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     content = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_str(content.decode())
+    library.add_special_tokens([AddedToken(mark, normalized=False) for mark in (chat.TURN, chat.TEXT, chat.END)])
+    for text in [chat.render([{"role": "user", "text": text}])[0] for text in [*ODD, tricky, "  I'll pay 12\n\n x "]]:
+        assert chat.chat_encoder(content).encode(text)[0].tolist() == library.encode(text, add_special_tokens=False).ids
     formatted = chat.format_conversations(conversations, content)
     found = {row.conv_id: row for row in formatted.collect()}
     assert chat.parse(found[1].formatted) == [("user", tricky), ("assistant", tricky), ("assistant", "\\|b é漢😀\n")]

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.llm.encoders import byte_letters
+
 #: The template: <|turn|>role<|text|>text<|end|> for every turn.
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+#: What byte-level tokenizers take for a word.
+_WORD = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def escape(text: str) -> str:
@@ -25,14 +31,16 @@ def unescape(text: str) -> str:
 
 
 def render(turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
-    """A conversation's text, and the sorted first and end characters of its assistant texts."""
+    """A conversation's text, and the sorted first and end bytes of its assistant texts."""
     parts, spans, at = [], [], 0
     for turn in turns:
         head, text = TURN + escape(turn["role"] or "") + TEXT, escape(turn["text"] or "")
+        begin = at + len(head.encode())
+        at = begin + len(text.encode())
         if turn["role"] == "assistant" and text:
-            spans.append((at + len(head), at + len(head) + len(text)))
+            spans.append((begin, at))
         parts += [head, text, END]
-        at += len(head) + len(text) + len(END)
+        at += len(END)
     spans = np.array(spans, np.int64).reshape(-1, 2)
     return "".join(parts), spans[:, 0], spans[:, 1]
 
@@ -43,16 +51,45 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in turns]
 
 
-def load_chat_tokenizer(content: bytes):
-    """A byte-level tokenizer to which the template's control strings are single tokens."""
-    from tokenizers import AddedToken, Tokenizer
-    tokenizer = Tokenizer.from_str(content.decode())
-    tokenizer.add_special_tokens([AddedToken(mark, normalized=False) for mark in (TURN, TEXT, END)])
-    return tokenizer
+class ChatEncoder:
+    """A byte-level BPE to which the template's control strings are single tokens."""
+
+    def __init__(self, content: bytes):
+        """Compile the content of a ``tokenizers`` .json file whose ids follow the order of its merges."""
+        import tiktoken
+        spec = json.loads(content)
+        to_byte = {letter: byte for byte, letter in byte_letters().items()}
+        vocabulary, added = spec["model"]["vocab"], {token["content"] for token in spec["added_tokens"]}
+        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"]["merges"]]
+        merged = [vocabulary["".join(pair)] for pair in pairs]
+        if merged != sorted(merged) or spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel":
+            raise ValueError("only byte-level tokenizers with ids in the order of their merges can be compiled")
+        ranks = {bytes(map(to_byte.__getitem__, token)): n for token, n in vocabulary.items() if token not in added}
+        free = max(*vocabulary.values(), *(token["id"] for token in spec["added_tokens"])) + 1
+        marks = {mark: free + n for n, mark in enumerate((TURN, TEXT, END))}
+        self.library = tiktoken.Encoding("chat", pat_str=_WORD, mergeable_ranks=ranks, special_tokens=marks)
+        self.sizes = np.zeros(free + len(marks), np.int64)
+        for piece, n in [*ranks.items(), *marks.items()]:
+            self.sizes[n] = len(piece)
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text, and the first and end byte of each token."""
+        ids = np.array(self.library.encode(text, allowed_special="all"), np.int32)
+        ends = np.cumsum(self.sizes[ids])
+        return ids, np.stack([ends - self.sizes[ids], ends], axis=1)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self.library.decode_bytes(ids.tolist()).decode()
+
+
+@lru_cache(maxsize=2)
+def chat_encoder(content: bytes) -> ChatEncoder:
+    """The encoder for a tokenizer's content; the tasks of one Python worker share it."""
+    return ChatEncoder(content)
 
 
 def loss_mask(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which tokens, given by their first and end characters, lie in one of the sorted spans."""
+    """Which tokens, given by their first and end bytes, lie in one of the sorted spans."""
     if not len(starts):
         return np.zeros(len(offsets), bool)
     span = np.searchsorted(starts, offsets[:, 0], "right") - 1
@@ -71,15 +108,15 @@ def format_conversations(conversations: DataFrame, tokenizer: bytes) -> DataFram
     turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
 
     def encode(batches):
-        encoder = load_chat_tokenizer(sent.value)
+        encoder = chat_encoder(sent.value)
         for batch in batches:
             texts, ids, masks = [], [], []
             for turns in batch["turns"]:
                 text, starts, ends = render(turns.as_py())
-                encoding = encoder.encode(text, add_special_tokens=False)
+                tokens, offsets = encoder.encode(text)
                 texts.append(text)
-                ids.append(encoding.ids)
-                masks.append(loss_mask(np.array(encoding.offsets, np.int64).reshape(-1, 2), starts, ends))
+                ids.append(tokens)
+                masks.append(loss_mask(offsets, starts, ends))
             yield pa.RecordBatch.from_arrays(
                 [batch["conv_id"], pa.array(texts, pa.string()), pa.array(ids, pa.list_(pa.int32())),
                  pa.array(masks, pa.list_(pa.bool_()))], names=["conv_id", "formatted", "ids", "loss_mask"])
@@ -98,13 +135,13 @@ def conversation_digests(formatted: DataFrame, tokenizer: bytes) -> DataFrame:
     sent = formatted.sparkSession.sparkContext.broadcast(tokenizer)
 
     def read(batches):
-        decoder = load_chat_tokenizer(sent.value)
+        decoder = chat_encoder(sent.value)
         for batch in batches:
             rows = []
-            for text, ids, mask in zip(*(batch[name].to_pylist() for name in ("formatted", "ids", "loss_mask"))):
-                turns = parse(text)
-                edges = np.flatnonzero(np.diff(np.r_[False, np.array(mask, bool), False]))
-                learned = "".join(unescape(decoder.decode(ids[a:b], skip_special_tokens=False))
+            for text, ids, mask in zip(batch["formatted"].to_pylist(), batch["ids"], batch["loss_mask"]):
+                turns, ids = parse(text), ids.values.to_numpy()
+                edges = np.flatnonzero(np.diff(np.r_[False, mask.values.to_numpy(zero_copy_only=False), False]))
+                learned = "".join(unescape(decoder.decode(ids[a:b]))
                                   for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((len(turns), hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest(),
                              len(learned), hashlib.sha256(learned.encode()).hexdigest(), len(text)))
