@@ -10,6 +10,7 @@ is then the segmentation that byte-pair merging gives, and it is the only one.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
@@ -20,6 +21,8 @@ from tierlake.llm.encoders import tokenizer_file
 
 _SPACE = "▁"
 _MOST_WORDS = 1_000_000
+#: The transducer that each model's tasks share in one Python worker, with the words it has met.
+_WARM: dict[str, dict] = {}
 
 
 class PieceTransducer(dict):
@@ -28,6 +31,7 @@ class PieceTransducer(dict):
     def __init__(self, content: bytes):
         """Compile a BPE model with byte fallback whose normaliser only marks spaces."""
         import sentencepiece
+        self.digest = hashlib.sha256(content).hexdigest()
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
         if model.encode("  ﬁ", out_type=str)[0][0] != _SPACE or model.decode(model.encode("  ﬁ")) != "  ﬁ":
             raise ValueError("only models that keep the text as it is can be compiled")
@@ -36,9 +40,10 @@ class PieceTransducer(dict):
         self.pieces = {model.id_to_piece(n): n for n in numbers
                        if not (model.is_byte(n) or model.is_control(n) or model.is_unknown(n) or model.is_unused(n))}
         self.ranks = {piece: -round(model.get_score(n)) for piece, n in self.pieces.items()}
-        self.longest: dict[str, int] = {}  # of the pieces that start with the same three characters
-        for piece in self.pieces:
-            self.longest[piece[:3]] = max(len(piece), self.longest.get(piece[:3], 0))
+        self.sizes: dict[str, list[int]] = {}  # of the pieces that start with the same three characters, falling
+        for size in sorted({len(piece) for piece in self.pieces}, reverse=True):
+            for start in {piece[:3] for piece in self.pieces if len(piece) == size > 2}:
+                self.sizes.setdefault(start, []).append(size)
         self.shorter = {piece: self._prefix(piece[:-1]) for piece in self.pieces}
         self.halves = {piece: self._last_merge(piece) for piece in self.pieces if len(piece) > 1}
         self.pairs = {piece[at:at + 2] for piece in self.pieces for at in range(len(piece) - 1)}
@@ -52,11 +57,12 @@ class PieceTransducer(dict):
 
     def _prefix(self, word: str, start: int = 0) -> str | None:
         """The longest piece at a place; a lone character if there is none."""
-        for size in range(self.longest.get(word[start:start + 3], 2), 1, -1):
+        for size in self.sizes.get(word[start:start + 3], ()):
             piece = word[start:start + size]
             if piece in self.pieces:
                 return piece
-        return word[start:start + 1] or None
+        piece = word[start:start + 2]
+        return piece if piece in self.pieces else piece[:1] or None
 
     def _last_merge(self, piece: str) -> tuple[str, str]:
         """The two parts that merging by rank joins last to form a piece."""
@@ -136,9 +142,11 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     A null text counts as empty and has no pieces. Only a text that itself
     holds the character that marks spaces comes back changed.
     """
-    transducer = PieceTransducer(model)
+    compiled = PieceTransducer(model)
 
     def encode(batches):
+        from tierlake.llm.sentence_pieces import _WARM
+        transducer = _WARM.setdefault(compiled.digest, compiled)
         for batch in batches:
             found, same = [], []
             for text in batch["text"]:
