@@ -168,10 +168,12 @@ def test_partitioned_bronze_prunes_by_ship_month(spark, sf001):
     lines = medallion.with_lineage(read_table(spark, sf001, "raw_lineitem"), "raw")
     t = lake.table("bronze", "tpch", "lineitem")
     t.replace(lines.withColumn("ship_month", medallion.ship_month()), partition_by=["ship_month"])
-    df = medallion.lines_shipped_after(t.read(), "1995-03-15")
+    df = q3.shipped_lines(t.read(), "1995-03-15")
     formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     pruning = [ln for ln in formatted.splitlines() if ln.startswith("PartitionFilters")]
     assert pruning and ">= 1995-03" in pruning[0], formatted
+    months = t.read().select("ship_month").distinct().count()
+    assert len(t.read().inputFiles()) <= 2 * months
     expected = read_table(spark, sf001, "raw_lineitem").where(
         F.col("shipdate") > F.lit(D(1995, 3, 15))).count()
     assert df.count() == expected

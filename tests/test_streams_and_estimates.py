@@ -10,13 +10,14 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from oracle import as_bag, duck, rows_of
 from tierlake.operators.ranking import ordered_next
-from tierlake.plans import changes, quality, runlog
-from tierlake.sources.lake import Lake
-from tierlake.sources.raw import SCHEMAS, read_table
+from tierlake.plans import catalog, changes, medallion, quality, runlog
+from tierlake.sources.lake import Lake, VersionedTable
+from tierlake.sources.raw import SCHEMAS, read_order_feeds, read_table
 from tierlake.streaming import feeds
 
 
@@ -41,16 +42,38 @@ def _stream_part(spark, folder: str, name: str):
             .option("recursiveFileLookup", "true").parquet(folder))
 
 
-def test_bronze_stream_restart_neither_loses_nor_repeats(spark, sf001):
+def test_bronze_stream_restart_neither_loses_nor_repeats(spark, sf001, monkeypatch):
     root = tempfile.mkdtemp(prefix="stream-")
-    folder = _split_feed(spark, sf001, "raw_lineitem", 3)
-    target, ckpt = f"{root}/bronze", f"{root}/ckpt"
-    feeds.stream_lines_to_bronze(_stream_part(spark, folder, "raw_lineitem"), target, ckpt)
-    feeds.stream_lines_to_bronze(_stream_part(spark, folder, "raw_lineitem"), target, ckpt)
-    out = spark.read.parquet(target)
+    folder, ckpt = _split_feed(spark, sf001, "raw_lineitem", 3), f"{root}/ckpt"
+    lake, append_log, rows_logged = Lake(spark, root), VersionedTable._append_log, []
+
+    def dies_once(table, row):
+        # Made-up failure: the second batch's data is written, its log row is not.
+        rows_logged.append(row)
+        if len(rows_logged) == 3:
+            raise OSError("stopped for the test")
+        append_log(table, row)
+
+    monkeypatch.setattr(VersionedTable, "_append_log", dies_once)
+    with pytest.raises(StreamingQueryException):
+        feeds.stream_lines_to_bronze(_stream_part(spark, folder, "raw_lineitem"), lake, ckpt)
+    partial = Lake(spark, root).table("bronze", "tpch", "lineitem").read().count()
     raw = read_table(spark, sf001, "raw_lineitem")
-    assert out.where(F.col("_ingested_at").isNull()).count() == 0
-    assert as_bag(rows_of(out.drop("_source", "_ingested_at"))) == as_bag(rows_of(raw))
+    assert 0 < partial < raw.count()
+    for _ in range(2):
+        lake = Lake(spark, root)
+        feeds.stream_lines_to_bronze(_stream_part(spark, folder, "raw_lineitem"), lake, ckpt)
+        table = Lake(spark, root).table("bronze", "tpch", "lineitem")
+        out = table.read()
+        assert out.where(F.col("_ingested_at").isNull()).count() == 0
+        assert as_bag(rows_of(out.drop("_source", "_ingested_at"))) == as_bag(rows_of(raw))
+        assert len(table.snapshots()) == 4
+    report = catalog.storage_report_of(*catalog.lake_metadata(Lake(spark, root))).first()
+    assert report.rows_cnt == raw.count()
+    medallion.ingest_bronze(lake, read_order_feeds(spark, sf001), tables=("customer", "orders"))
+    medallion.build_segment_orders(lake)
+    streamed = medallion.order_lines_output(medallion.build_order_lines(lake).read())
+    assert as_bag(rows_of(streamed)) == as_bag(rows_of(medallion.silver_order_lines(spark, sf001)))
 
 
 def test_stream_upsert_matches_batch_in_any_arrival_order(spark, odd):

@@ -26,13 +26,17 @@ def change_rank() -> Column:
 
 
 def classify_changes(changes: DataFrame) -> DataFrame:
-    """Normalize ``op`` and tag each change with ``reason``: 'ok', 'bad_op' or 'null_orderkey'."""
+    """Tag each change with ``reason``: 'ok', 'bad_op' or 'null_orderkey'.
+
+    ``op`` is normalized where the change is ok; other changes keep it as it came.
+    """
     op = normalized_lower("op")
-    return changes.withColumn("op", op).withColumn(
+    tagged = changes.withColumn(
         "reason",
         F.when(F.col("orderkey").isNull(), F.lit("null_orderkey"))
-        .when(~F.coalesce(F.col("op").isin(*OPS), F.lit(False)), F.lit("bad_op"))
+        .when(~F.coalesce(op.isin(*OPS), F.lit(False)), F.lit("bad_op"))
         .otherwise(F.lit("ok")))
+    return tagged.withColumn("op", F.when(F.col("reason") == "ok", op).otherwise(F.col("op")))
 
 
 def latest_changes(valid: DataFrame) -> DataFrame:

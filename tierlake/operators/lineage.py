@@ -179,15 +179,16 @@ def current_ancestors(events: DataFrame, lineage: Lineage | None = None) -> tupl
     """
     lineage = lineage or build_lineage(lineage_nodes(events))
     heads = table_heads(events).select("table_id", "current_id")
-    cur_depth = lineage.depth.select("table_id", F.col("node").alias("current_id"),
-                                     F.col("depth").alias("current_depth"))
-    q = (lineage.depth.join(heads, "table_id", "left")
-         .join(cur_depth, ["table_id", "current_id"], "left")
-         .withColumn("_steps", F.col("current_depth") - F.col("depth")))
-    q = lineage.ancestor_at(q.withColumn("_from", F.col("current_id")), "_from", "_steps", "_at")
-    flagged = q.select("table_id", "node", "current_id", "depth",
-                       F.coalesce(F.col("_at") == F.col("node"), F.lit(False))
-                       .alias("is_current_ancestor"))
+    # Round k adds the 2^k-th ancestors of all found so far, so each is found once.
+    found = heads.withColumnRenamed("current_id", "node")
+    for k in range(lineage.rounds + 1):
+        above = lineage.levels.where(F.col("k") == k).select("table_id", "node", "anc")
+        found = found.join(above, ["table_id", "node"], "left").select(
+            "table_id", F.explode(F.array_compact(F.array("node", "anc"))).alias("node"))
+    flagged = (lineage.depth.join(heads, "table_id", "left")
+               .join(found.withColumn("found", F.lit(True)), ["table_id", "node"], "left")
+               .select("table_id", "node", "current_id", "depth",
+                       F.coalesce("found", F.lit(False)).alias("is_current_ancestor")))
     # Node-sized and read by several joins downstream: materialize it once.
     return flagged.checkpoint(eager=True), lineage
 

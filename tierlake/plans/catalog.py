@@ -38,10 +38,6 @@ def _tbl_name() -> F.Column:
     return F.concat_ws(".", "layer", "namespace", "table_name").alias("tbl")
 
 
-def live_table_ids(events: DataFrame) -> DataFrame:
-    return table_heads(events).where(F.col("last_event") != "drop").select("table_id")
-
-
 # -------------------------------------------------------------- catalog
 def list_tables_of(catalog: DataFrame, events: DataFrame) -> DataFrame:
     dropped = table_heads(events).where(F.col("last_event") == "drop").select("table_id")
@@ -197,8 +193,8 @@ def table_growth_of(events: DataFrame, files: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------- our own lakes
-def list_data_files(spark: SparkSession, data_path: str) -> DataFrame:
-    return list_parquet_files(spark, data_path)
+def list_data_files(spark: SparkSession, data_paths: str | list[str]) -> DataFrame:
+    return list_parquet_files(spark, data_paths)
 
 
 def _without_store(path: str) -> Column:
@@ -209,8 +205,8 @@ def _without_store(path: str) -> Column:
 def lake_metadata(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(table_catalog, table_events, data_files) of a ``Lake``, from its logs and files.
 
-    Each version directory holds a whole table, so a child snapshot removes
-    every file of its parent. Row counts and codecs come from the footers.
+    A child snapshot removes every file its parent shows, unless it appends.
+    Row counts and codecs come from the footers.
     """
     spark = lake.spark
     log = lake.log_frame()
@@ -226,16 +222,20 @@ def lake_metadata(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.col("n.table").alias("table_name"),
         F.upper(F.col("props")["write.parquet.compression-codec"]).alias("codec"),
         "created_at", F.map_entries("props").alias("properties"))
-    made = snapshot_rows(log).select("table_id", "snapshot_id", "parent_id",
-                                     _without_store("data_path").alias("dir"))
-    children = made.where(F.col("parent_id").isNotNull()).groupBy("table_id", "parent_id").agg(
-        F.sort_array(F.collect_set("snapshot_id")).alias("removed_in")).withColumnRenamed(
-        "parent_id", "snapshot_id")
+    made = snapshot_rows(log).select(
+        "table_id", "snapshot_id", "parent_id", "event",
+        F.coalesce("base_id", "snapshot_id").alias("base_id"), _without_store("data_path").alias("dir"))
+    parents = made.select("table_id", F.col("snapshot_id").alias("parent_id"), "base_id")
+    # A parent shows its own files and those that the appends before it added to the same base.
+    removals = made.where(F.col("event") != "append").drop("base_id").join(
+        parents, ["table_id", "parent_id"]).groupBy("table_id", "base_id").agg(
+        F.sort_array(F.collect_set(F.struct("snapshot_id", "parent_id"))).alias("removals"))
     listing = with_footers(list_parquet_files(spark, f"{lake.root}/*/*/*/data"))
     located = listing.withColumn(
         "dir", F.regexp_extract(_without_store("file_path"), r"^(.*/data/[^/]+)/", 1))
-    files = located.join(made.select("table_id", "snapshot_id", "dir"), "dir").join(
-        children, ["table_id", "snapshot_id"], "left").select(
+    later = F.filter("removals", lambda removal: removal["parent_id"] >= F.col("snapshot_id"))
+    files = located.join(made.select("table_id", "snapshot_id", "base_id", "dir"), "dir").join(
+        removals, ["table_id", "base_id"], "left").withColumn("removed_in", later["snapshot_id"]).select(
         "file_path", "table_id", "snapshot_id",
         F.coalesce("removed_in", F.array().cast("array<bigint>")).alias("removed_in"),
         F.lit(0).alias("content"), F.lit("PARQUET").alias("file_format"), "codec",

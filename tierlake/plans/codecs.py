@@ -28,12 +28,8 @@ FOOTER_NAME = {"GZIP": "GZIP", "SNAPPY": "SNAPPY", "NONE": "UNCOMPRESSED", "ZSTD
 
 
 def _bronze_files(lake: Lake) -> DataFrame:
-    paths = [lake.table("bronze", NAMESPACE, t).data_path() for t in BRONZE_TABLES]
-    out = None
-    for p in paths:
-        part = list_parquet_files(lake.spark, p)
-        out = part if out is None else out.unionByName(part)
-    return with_footers(out)
+    paths = [path for t in BRONZE_TABLES for path in lake.table("bronze", NAMESPACE, t).data_paths()]
+    return with_footers(list_parquet_files(lake.spark, paths))
 
 
 def compare_codecs(spark: SparkSession, feeds: dict[str, DataFrame], lake: Lake, runlog: RunLog,

@@ -73,9 +73,9 @@ def bronze_summary(lake: Lake, source_label: str = "raw",
     for tbl in tables:
         df = lake.table("bronze", NAMESPACE, tbl).read()
         parts.append(df.agg(F.count(F.lit(1)).alias("rows_cnt"),
+                            F.coalesce(F.max("_source"), F.lit(source_label)).alias("_source"),
                             F.count_distinct("_ingested_at").alias("ingest_values"))
-                     .select(F.lit(tbl).alias("tbl"), "rows_cnt", F.lit(source_label).alias("_source"),
-                             "ingest_values"))
+                     .select(F.lit(tbl).alias("tbl"), "rows_cnt", "_source", "ingest_values"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -325,8 +325,8 @@ def bronze_demo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for tbl in BRONZE_TABLES:
         t = lake.table("bronze", NAMESPACE, tbl)
-        data_path = t.data_path()
-        files = list_data_files(spark, data_path).count()
+        data_paths = t.data_paths()
+        files = list_data_files(spark, data_paths).count()
         rows_cnt = t.read().count()
         rows.append((tbl, rows_cnt, len(t.ancestry()), files > 0))
     return spark.createDataFrame(rows, "tbl string, rows_cnt bigint, snapshots bigint, "
@@ -347,13 +347,6 @@ def bronze_lineitem_partitioned(spark: SparkSession, data_dir: str,
     return table.read().groupBy("ship_month").agg(F.count(F.lit(1)).alias("rows_cnt"))
 
 
-def lines_shipped_after(lines: DataFrame, cutoff: str) -> DataFrame:
-    """Filter on shipdate plus the matching ship-month bound, so partitions are pruned."""
-    day = q3.as_date(cutoff)
-    return lines.where((F.col("shipdate") > F.lit(day))
-                       & (F.col("ship_month") >= F.lit(day.strftime("%Y-%m"))))
-
-
 def compact(table: VersionedTable, target_file_bytes: int = 128 * 1024 * 1024) -> dict:
     """Rewrite the current data into files of about ``target_file_bytes`` each.
 
@@ -362,8 +355,8 @@ def compact(table: VersionedTable, target_file_bytes: int = 128 * 1024 * 1024) -
     """
     from tierlake.plans.catalog import list_data_files
     spark = table.spark
-    before_path = table.data_path()
-    stats = list_data_files(spark, before_path).agg(
+    before = table.data_paths()
+    stats = list_data_files(spark, before).agg(
         F.count(F.lit(1)).alias("files"), F.sum("file_size_in_bytes").alias("bytes")).first()
     files_before, total = stats["files"], stats["bytes"] or 0
     n = max(1, min(files_before, -(-total // target_file_bytes)))
@@ -380,9 +373,9 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table("bronze", NAMESPACE, "lineitem")
     first = table.current_snapshot_id()
     compact(table)
-    files_before = list_data_files(spark, table.data_path(first)).count()
+    files_before = list_data_files(spark, table.data_paths(first)).count()
     files_after = list_data_files(
-        spark, table.data_path()).count()
+        spark, table.data_paths()).count()
     diff = set_and_bag_difference(table.read(first), table.read())
     return diff.select(F.col("left_rows").alias("rows_before"),
                        F.col("right_rows").alias("rows_after"),

@@ -48,8 +48,14 @@ def segment_orders(orders: DataFrame, customer: DataFrame, segment: str = SEGMEN
 
 
 def shipped_lines(lines: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
-    """Lines shipped after the cutoff with their exact discounted revenue."""
-    return lines.where(F.col("shipdate") > F.lit(as_date(cutoff))).select(
+    """Lines shipped after the cutoff with their exact discounted revenue.
+
+    Lines stored in folders by ``ship_month`` are read from the months that qualify.
+    """
+    day = as_date(cutoff)
+    if "ship_month" in lines.columns:
+        lines = lines.where(F.col("ship_month") >= F.lit(day.strftime("%Y-%m")))
+    return lines.where(F.col("shipdate") > F.lit(day)).select(
         "orderkey", "linenumber", "shipdate", "extendedprice", "discount",
         line_revenue("extendedprice", "discount").alias("line_revenue"))
 

@@ -1,13 +1,12 @@
 """Checks on the raw feeds: validation with quarantine, duplicates, orphans, spellings.
 
-Validation writes one table per feed, partitioned by ``reason``: the
-``reason=ok`` partition is the clean table and every other partition is the
-quarantine. One write serves both, and readers of the clean rows prune to a
-single partition.
+Every check writes two tables per feed: the clean rows, with the feed's own
+columns, and the quarantine, whose rows also have the ``reason``.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from tierlake.functions.text import normalized_upper
 from tierlake.operators.quality import (
     key_exists, reason_counts, tag_by_key, unique_by_key, with_reason)
 from tierlake.plans.medallion import open_lake, ship_month
+from tierlake.session import new_work_dir
 from tierlake.sources.lake import Lake
 from tierlake.sources.raw import read_table
 
@@ -49,32 +49,38 @@ def order_checks(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return with_reason(flagged, checks).drop("_has_customer")
 
 
-def write_checked(lake: Lake, name: str, checked: DataFrame) -> DataFrame:
-    """Write checked rows partitioned by reason; return the table as read back."""
-    table = lake.table("silver", NAMESPACE, name)
-    table.replace(checked, partition_by=["reason"])
-    return table.read()
+def write_checked(lake: Lake, name: str, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the clean table ``name`` and ``<name>_quarantine``; return both as read back.
 
-
-def clean_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason") == "ok").drop("reason")
+    The checked rows wait on the executors' disks between the two writes, so
+    the checks run once; Spark computes lost parts again.
+    """
+    clean, quarantine = (lake.table("silver", NAMESPACE, n) for n in (name, f"{name}_quarantine"))
+    checked = checked.persist(StorageLevel.DISK_ONLY)
+    try:
+        clean.replace(checked.where(F.col("reason") == "ok").drop("reason"))
+        quarantine.replace(checked.where(F.col("reason") != "ok"))
+    finally:
+        checked.unpersist()
+    return clean.read(), quarantine.read()
 
 
-def quarantined_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason") != "ok")
+def written_reasons(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Rows per reason over both tables, 'ok' for the clean one."""
+    return reason_counts(clean.select(F.lit("ok").alias("reason")).unionByName(quarantine.select("reason")))
 
 
 def validate_raw_lines(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = open_lake(spark, lake_root, "quality")
     lines, orders = read_table(spark, data_dir, "raw_lineitem"), read_table(spark, data_dir, "raw_orders")
-    return reason_counts(write_checked(lake, "lineitem_checked", line_checks(lines, orders)))
+    return written_reasons(*write_checked(lake, "lineitem_clean", line_checks(lines, orders)))
 
 
 def validate_raw_orders(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = open_lake(spark, lake_root, "quality")
     orders = read_table(spark, data_dir, "raw_orders")
     customers = read_table(spark, data_dir, "raw_customer")
-    return reason_counts(write_checked(lake, "orders_checked", order_checks(orders, customers)))
+    return written_reasons(*write_checked(lake, "orders_clean", order_checks(orders, customers)))
 
 
 def dedupe_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +96,11 @@ def trusted_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedupe_raw_orders(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """One trusted row per order key; conflicting and NULL-key rows quarantined.
 
-    Both sides come out of one dedupe pass and one write, partitioned by
-    ``reason`` ('ok' for trusted rows), so the clean read prunes to one
-    partition.
+    Both tables come out of one dedupe pass.
     """
     lake = open_lake(spark, lake_root, "quality")
     tagged = tag_by_key(read_table(spark, data_dir, "raw_orders"), "orderkey")
-    return clean_rows(write_checked(lake, "orders_deduped", tagged))
+    return write_checked(lake, "orders_deduped", tagged)[0]
 
 
 def orphan_lines_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -155,6 +159,9 @@ def supplier_share_report(spark: SparkSession, data_dir: str, top: int = 20) ->
     per = lines.groupBy("suppkey").agg(
         F.count(F.lit(1)).alias("lines"),
         exact_sum(line_revenue("extendedprice", "discount")).alias("revenue"))
+    folder = new_work_dir(spark, "suppliers")
+    per.write.parquet(folder)  # read twice below
+    per = spark.read.parquet(folder)
     totals = per.agg(F.sum("lines").alias("all_lines"),
                      F.sum("revenue").cast("double").alias("all_revenue")).first()
     best = top_k(per, [F.col("lines").desc(), F.col("suppkey").asc_nulls_last()], top)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 FOOTER_SCHEMA = "file_path string, file_size_in_bytes bigint, record_count bigint, codec string"
 
 
-def list_parquet_files(spark: SparkSession, path: str) -> DataFrame:
+def list_parquet_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every ``*.parquet`` file under ``path`` (partition folders included): path and size."""
     return (spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.parquet")

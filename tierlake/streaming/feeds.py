@@ -1,9 +1,9 @@
 """Structured Streaming jobs for the incremental feeds.
 
 * ``stream_lines_to_bronze``: raw order lines appended to Bronze lineitem
-  with lineage columns. The Parquet file sink commits each micro-batch in its
-  own metadata log, so a restart from the checkpoint neither loses nor
-  repeats rows, and readers only see committed files.
+  with lineage columns. Each micro-batch is one appending commit that names
+  its stream and batch id, so a restart neither loses nor repeats rows, and
+  Silver reads the streamed lines like any others.
 * ``stream_change_counts``: changes per hour of change time and op, with
   changes that arrive more than a day late set aside. Each micro-batch
   writes its partial counts and late rows under a folder named by its batch
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tierlake.functions.text import normalized_lower
 from tierlake.operators.changes import (
     BASE_COLUMNS, CHANGE_VALUES, ORDER_COLUMNS, classify_changes, latest_changes)
-from tierlake.plans.medallion import with_lineage
-from tierlake.sources.lake import CODEC_PROPERTY, Lake
+from tierlake.plans.medallion import NAMESPACE, open_lake, with_lineage
+from tierlake.sources.lake import Lake, VersionedTable
 from tierlake.sources.raw import SCHEMAS
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -49,27 +49,38 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str, pattern: str |
 
 
 # ------------------------------------------------------------- ingest
-def stream_lines_to_bronze(lines: DataFrame, target: str, checkpoint: str,
+def append_batch(table: VersionedTable, stream: str, source_label: str):
+    """A handler that commits each micro-batch of ``stream`` once, also if Spark repeats it."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        summaries = [row["summary"] or {} for row in table.log()]
+        if any(s.get("stream") == stream and int(s["batch"]) >= batch_id for s in summaries):
+            return
+        table.commit(with_lineage(batch, source_label), event="append",
+                     summary={"stream": stream, "batch": batch_id})
+    return handle
+
+
+def stream_lines_to_bronze(lines: DataFrame, lake: Lake, checkpoint: str,
                            source_label: str = "raw", codec: str = "ZSTD") -> None:
-    """Append every micro-batch of lines to ``target`` as Parquet; run until caught up."""
-    query = (with_lineage(lines, source_label).writeStream
-             .format("parquet")
-             .option("compression", CODEC_PROPERTY[codec.upper()])
-             .option("checkpointLocation", checkpoint)
-             .outputMode("append")
-             .trigger(availableNow=True)
-             .start(target))
+    """Append every micro-batch of lines to the lake's Bronze lineitem; run until caught up.
+
+    Keep the checkpoint as long as the table: it names the stream in the table's log.
+    """
+    table = lake.table("bronze", NAMESPACE, "lineitem")
+    if not table.exists():
+        empty = lake.spark.createDataFrame([], lines.schema)
+        table.replace(with_lineage(empty, source_label), codec)
+    query = (lines.writeStream.foreachBatch(append_batch(table, checkpoint, source_label))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
                          source_label: str = "raw") -> DataFrame:
-    from tierlake.session import new_work_dir
-    root = root or new_work_dir(spark, "stream-bronze")
-    target, checkpoint = f"{root}/bronze/tpch/lineitem", f"{root}/_checkpoints/bronze_lineitem"
-    stream_lines_to_bronze(read_feed_stream(spark, data_dir, "raw_lineitem"), target, checkpoint,
-                           source_label)
-    return spark.read.parquet(target)
+    lake = open_lake(spark, root, "stream-bronze")
+    stream_lines_to_bronze(read_feed_stream(spark, data_dir, "raw_lineitem"), lake,
+                           f"{lake.root}/_checkpoints/bronze_lineitem", source_label)
+    return lake.table("bronze", NAMESPACE, "lineitem").read()
 
 
 # ------------------------------------------------------------- counts
