@@ -31,11 +31,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates.
+    """Keep the document with the least id of every group of near-duplicates, alike to 80 percent or more.
 
     Of rows that share that id, the one with the least text stays.
     """
-    kept = near_duplicates(docs).select(F.col("component_id").alias("keep")).distinct()
+    kept = near_duplicates(docs, percent=80).select(F.col("component_id").alias("keep")).distinct()
     rows = docs.select("doc_id", F.xxhash64(*docs.columns).alias("own"), F.struct("*").alias("row"))
     chosen = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("keep")), "left_semi")
     return chosen.dropDuplicates(["doc_id", "own"]).select("row.*")

@@ -10,6 +10,8 @@ group the full shingle sets decide.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +21,33 @@ from tierlake.llm.components import connected_components
 from tierlake.llm.words import WordHasher, mixed, shingle_sets
 from tierlake.session import new_work_dir
 
-#: Keys in each of the two collections, and MinHash values in a key. At a similarity of 0.85 a pair
-#: shares no table with a chance of 0.00015, at 0.9 of 0.000005.
-KEYS, VALUES = 10, 3
+#: MinHash values in a key, and the largest chance that a pair just similar enough shares no table.
+VALUES, MOST_MISSED = 3, 0.00015
 #: Shingles that one task compares with as many others; larger groups are cut into blocks.
 _BLOCK_SHINGLES = 4_000_000
 #: Up to so many candidates are broadcast to fetch their texts (some 50 MB); more are joined by a shuffle.
 _MOST_BROADCAST = 500_000
 
 
+def keys_for(percent: int) -> int:
+    """Keys in each of the two collections: 10 for a similarity of 85 percent, 14 for 80."""
+    differs = 1 - (percent / 100) ** VALUES
+    return math.ceil(math.log(MOST_MISSED / 2) / math.log(differs)) if differs > 0 else 1
+
+
 def set_hash(shingles: np.ndarray) -> int:
     """A signed 64-bit hash of a set of shingles."""
     return int(mixed(np.bitwise_xor.reduce(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True)).view(np.int64)[0])
 
 
-def sketches(docs: DataFrame, size: int = 5) -> DataFrame:
-    """For each document (doc_id, text) the size and hash of its shingle set and its MinHash keys.
+def sketches(docs: DataFrame, n_keys: int, size: int = 5) -> DataFrame:
+    """For each document (doc_id, text) the size and hash of its shingle set and its two times ``n_keys`` MinHash keys.
 
     Without words node is null and there are no keys.
     """
     def sketch(batches):
         hasher = WordHasher(lower=True)
-        factors = mixed(np.arange(1, 2 * KEYS * VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+        factors = mixed(np.arange(1, 2 * n_keys * VALUES + 1, dtype=np.uint64)) | np.uint64(1)
         salts = mixed(np.arange(101, 101 + VALUES, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
             sizes, nodes, keys = [], [], []
@@ -61,10 +68,10 @@ def sketches(docs: DataFrame, size: int = 5) -> DataFrame:
         sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long, keys array<long>")
 
 
-def candidate_links(nodes: DataFrame) -> DataFrame:
+def candidate_links(nodes: DataFrame, n_keys: int) -> DataFrame:
     """Link each node (node, keys) to the least node with which it shares the key of a table."""
-    first = nodes.select("node", "keys", F.posexplode(F.slice("keys", 1, KEYS)).alias("i", "a"))
-    tables = (first.select("node", "i", "a", F.posexplode(F.slice("keys", KEYS + 1, KEYS)).alias("j", "b"))
+    first = nodes.select("node", "keys", F.posexplode(F.slice("keys", 1, n_keys)).alias("i", "a"))
+    tables = (first.select("node", "i", "a", F.posexplode(F.slice("keys", n_keys + 1, n_keys)).alias("j", "b"))
               .select("node", F.xxhash64("i", "j", "a", "b").alias("key")))
     shared = (tables.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").select(F.col("key").alias("shared"), "least"))
@@ -170,14 +177,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    folder = new_work_dir(spark, "near-duplicates")
-    sketches(docs, size).write.parquet(f"{folder}/sketches")
+    folder, n_keys = new_work_dir(spark, "near-duplicates"), keys_for(percent)
+    sketches(docs, n_keys, size).write.parquet(f"{folder}/sketches")
     every = spark.read.parquet(f"{folder}/sketches")
     (every.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
      .write.parquet(f"{folder}/nodes"))
     nodes = spark.read.parquet(f"{folder}/nodes")
-    groups = connected_components(candidate_links(nodes)).withColumnRenamed("node", "member")
+    groups = connected_components(candidate_links(nodes, n_keys)).withColumnRenamed("node", "member")
     members = nodes.join(groups, nodes["node"] == groups["member"]).select("node", "doc_id", "n_shingles", "component")
     in_blocks(members).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
