@@ -147,6 +147,16 @@ def test_fingerprints_are_equal_for_equal_texts_and_alike_for_edited_ones(spark)
     assert score[0] > score[1] and score[2] == 1.0
 
 
+def test_a_text_with_many_copies_keeps_its_terms(spark):
+    base = [_text(seed, 300) for seed in range(30)]
+    edited = base[0].replace(base[0].split()[5], "other")
+    docs = _docs(spark, base + [base[0]] * 20)
+    texts = _docs(spark, [base[0], edited])
+    found = {row.key: row.fingerprint for row in fingerprints.fingerprints(texts, fingerprints.build_lexicon(docs)).collect()}
+    pair = spark.createDataFrame([tuple(found.values())], "a string, b string")
+    assert len(found) == 2 and pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] > 0.5
+
+
 def test_languages_and_quality_on_held_out_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bounds of the natural logarithm of documents over documents with the term.
+#: Bounds of the natural logarithm of distinct texts over those with the term.
 LEAST_IDF, MOST_IDF = 1.5, 7.6
 #: Draws of random subsets, and the sizes of the nested subsets of a draw: one term in so many belongs to it.
 #: Long texts agree in small subsets, short ones in large ones.
@@ -36,12 +36,15 @@ def _terms(text: Column) -> Column:
 def build_lexicon(docs: DataFrame) -> DataFrame:
     """Hashes of all terms of the corpus whose inverse document frequency lies in the band.
 
+    Copies of a text count once, else the words of a text with many copies would
+    pass for frequent ones and leave it without a term.
     A term of the lexicon stands in at least one of exp(MOST_IDF), about 2,000,
-    documents. So the lexicon has at most 2,000 times as many terms as the
+    texts. So the lexicon has at most 2,000 times as many terms as the
     average text, however many texts there are.
     """
-    number = docs.count()
-    counts = docs.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
+    number = docs.select(text_key(F.col("text"))).distinct().count()
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).distinct()
+    counts = texts.select(F.explode(_terms(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
     idf = F.log(F.lit(float(max(number, 1))) / F.col("count"))
     every = F.xxhash64(F.lit(_EVERY_TEXT))
     return counts.where(idf.between(LEAST_IDF, MOST_IDF) | (F.col("term") == every)).select("term")
