@@ -31,14 +31,17 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates, alike to 80 percent or more.
+    """Keep one row of every group of near-duplicates, alike to 80 percent or more: that with the least id.
 
-    Of rows that share that id, the one with the least text stays.
+    Null ids come last. Of rows that share the least id, the one with the least
+    hash stays. Rows that are equal in all columns count as one.
     """
-    kept = near_duplicates(docs, percent=80).select(F.col("component_id").alias("keep")).distinct()
-    rows = docs.select("doc_id", F.xxhash64(*docs.columns).alias("own"), F.struct("*").alias("row"))
-    chosen = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("keep")), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "own"]).select("row.*")
+    nulls = F.array(*[F.isnull(name) for name in docs.columns])  # a hash of the values alone passes over nulls
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*docs.columns, nulls).alias("own"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"), percent=80)
+    kept = found.select(F.col("component_id").alias("keep")).distinct()
+    return rows.join(kept, F.col("key") == F.col("keep"), "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,3 +15,11 @@ def test_copies_alike_to_80_percent_leave_one_document(spark):
     docs = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(texts)], "doc_id long, text string")
     # 176 of 216 runs are shared by the first two (0.81), 166 of 226 by the first and the last (0.73).
     assert sorted(row.doc_id for row in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
+def test_one_row_of_a_group_stays_whatever_its_ids(spark):
+    copies = [" ".join(_numbered(first, 100) + [f"end{n}"]) for first in (0, 500, 700) for n in range(3)]
+    ids = [7, 7, 8, None, None, None, None, 9, 9]
+    docs = spark.createDataFrame([*zip(ids, copies), (7, copies[0]), (None, "alone")], "doc_id long, text string")
+    kept = [(row.doc_id, row.text.split()[0]) for row in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(7, "word0"), (9, "word700"), (None, "alone"), (None, "word500")]

@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     Similar means that the documents' sets of ``size``-word shingles (A-Z in
     lower case) share at least ``percent`` of their union. Returns doc_id,
     n_shingles and component_id. Documents without words are linked with
-    nothing. Rows with one doc_id may differ in text and are judged each by its
+    nothing. The ids may be of any type that has an order. Rows with one doc_id may differ in text and are judged each by its
     own; a row whose id is null gets the id of its component, if that has any.
     """
     spark = docs.sparkSession
