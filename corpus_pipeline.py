@@ -25,8 +25,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those between two languages."""
-    found = detect_language(docs, fit_language_model(docs))
+    """Drop documents without letters and those between two languages.
+
+    If no document names its language, there is nothing to learn from, and only
+    those without letters go.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = detect_language(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select("row.*")
 
 

@@ -23,3 +23,9 @@ def test_one_row_of_a_group_stays_whatever_its_ids(spark):
     docs = spark.createDataFrame([*zip(ids, copies), (7, copies[0]), (None, "alone")], "doc_id long, text string")
     kept = [(row.doc_id, row.text.split()[0]) for row in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == [(7, "word0"), (9, "word700"), (None, "alone"), (None, "word500")]
+
+
+def test_documents_stay_if_none_names_its_language(spark):
+    rows = [(0, "plain words", None), (1, "12 + 3", None), (2, None, None), (3, "漢", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 3]
