@@ -74,6 +74,15 @@ def test_packing_holds_every_token_once_and_meets_the_bound(spark):
     assert bound <= rows["sequence_id"].nunique() <= bound + 1
 
 
+def test_packing_goes_on_while_exchanges_save_sequences(spark):
+    lengths = np.random.default_rng(3).integers(30, 60, 1500).tolist()
+    pieces = spark.createDataFrame([(n, 0, length, 0) for n, length in enumerate(lengths)],
+                                   "doc_id long, piece int, length long, ids_crc32 long")
+    rows = packing.pack_pieces(pieces, 100, per_partition=5).toPandas()
+    assert sorted(rows["length"]) == sorted(lengths) and rows.groupby("sequence_id")["length"].sum().max() <= 100
+    assert rows["sequence_id"].nunique() < 736  # what three exchanges reach
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared = _text(7, 50)
     texts = ODD + [f"{_text(seed, 20)} {shared}\n{_text(seed + 50, 9)}" for seed in range(4)] + [f"{shared} {shared}"]

@@ -11,6 +11,7 @@ exchange saves nothing.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 
 import numpy as np
@@ -110,7 +111,7 @@ def _pack_partitions(pieces: DataFrame, partitions: int, salt: int, capacity: in
         bound = fewest_sequences(np.bincount(lengths, minlength=capacity + 1), capacity)
         again = fills < capacity if len(fills) > bound else np.arange(len(fills)) == fills.argmin()
         part = int(group["_part"].iloc[0])
-        return group[columns].assign(sequence_id=(((salt << 24) + part) << 32) + sequence, offset=offset,
+        return group[columns].assign(sequence_id=(((salt << 24) + part) << 24) + sequence, offset=offset,
                                      open=again[sequence] & (fills[sequence] < capacity))
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.select(columns).dtypes)
@@ -119,7 +120,7 @@ def _pack_partitions(pieces: DataFrame, partitions: int, salt: int, capacity: in
             .applyInPandas(pack, schema + ", sequence_id long, offset long, open boolean"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 50_000, exchanges: int = 3) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 50_000) -> DataFrame:
     """Pack pieces into as few sequences as possible; add sequence_id and offset to their columns.
 
     ``pieces`` has doc_id, piece, length (1 to ``capacity``) and ids_crc32, and
@@ -137,7 +138,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 50_000, e
         counts[length] = number
     bound, done = fewest_sequences(counts, capacity), []
     number, sequences = int(counts.sum()), 0
-    for salt in range(1 + exchanges):
+    for salt in itertools.count():
         packed = _pack_partitions(left, max(1, -(-number // per_partition)), salt, capacity)
         packed.write.parquet(f"{folder}/round-{salt}")
         packed = spark.read.parquet(f"{folder}/round-{salt}")
