@@ -177,6 +177,16 @@ def test_languages_and_quality_on_held_out_documents(spark):
     assert np.mean([judged[row.doc_id] == bool(row.quality) for row in labels]) > 0.9
 
 
+def test_a_short_text_is_judged_alike_alone_and_beside_others(spark):
+    # Two made-up languages, one of the letter a and one of the letter b.
+    rows = [(f"{letter * n} {letter * 2}", letter) for letter in "ab" for n in range(1, 40)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    for text in ("a", "b", "aa", "bb"):
+        found = [language.detect_language(_docs(spark, texts).coalesce(1), model).where("row.doc_id = 0").first()
+                 for texts in ([text], [text, "aa bb"])]
+        assert [row.lang_pred for row in found] == [text[0]] * 2 and found[0].score == found[1].score
+
+
 def test_language_and_quality_without_training_rows_or_letters(spark):
     docs = _docs(spark, ODD).withColumn("lang", F.lit(None).cast("string"))
     assert {row.lang_pred for row in language.detect_language(docs, language.fit_language_model(docs)).collect()} == {"und"}
