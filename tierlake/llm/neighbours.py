@@ -6,9 +6,10 @@ the projections on a few random Gaussian directions into intervals; a cell is
 one interval for each direction. Projections of two vectors at a known distance
 follow a normal distribution around each other, so the chance that a neighbour
 lies in a cell can be estimated from the query's own projections. A query
-visits the cells of each table by falling chance until the tables together miss
-a neighbour with the accepted chance only. What they find is merged and ranked
-by the exact product.
+first visits its own cell in each table. The last of the neighbours found there
+tells how near those still missing must be. The query then visits further cells
+by falling chance, until the tables together miss such a neighbour with the
+accepted chance only. What they find is merged and ranked by the exact product.
 
 The fewer the dimensions that vectors really vary in, the fewer cells a query
 visits. Among random vectors of many dimensions no order of visits helps much,
@@ -31,40 +32,34 @@ from tierlake.session import new_work_dir
 _WIDTH = 2.0
 #: Vectors or queries of a cell that meet in one task; cells with more are cut into slices.
 _SLICE_ROWS = 32_768
-#: Vectors, chosen by the hash of their id, from which the distance of a query's neighbours is estimated.
-SAMPLE_ROWS = 4_096
 
 
 @dataclass
 class Tables:
-    """Random directions (table, direction, component), their shifts, and what the vectors are like."""
+    """Random directions (table, direction, component), their shifts, and the length of the longest vector."""
 
     directions: np.ndarray
     shifts: np.ndarray
     longest: float
-    sample: np.ndarray
-    #: The rank in the sample that corresponds to a query's last neighbour, on the safe side.
-    sample_rank: int
 
     def _edges(self) -> np.ndarray:
         return _WIDTH * np.arange(-1, 2) - self.shifts[..., None]
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of every vector in each table (table, vector)."""
-        scaled = vectors / self.longest
+    def cells(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
+        """The cell of every vector in each table (table, vector); queries count as the longest vectors."""
+        scaled = vectors / (np.linalg.norm(vectors, axis=1)[:, None] if queries else self.longest)
         filler = np.sqrt(np.clip(1 - np.einsum("ij,ij->i", scaled, scaled), 0, None))
         at = self.directions[..., :-1] @ scaled.T + self.directions[..., -1:] * filler
         intervals = (at[..., None] > self._edges()[:, :, None, :]).sum(axis=-1)
         return np.einsum("tkv,k->tv", intervals, 4 ** np.arange(intervals.shape[1], dtype=np.int64))
 
-    def chances(self, queries: np.ndarray) -> np.ndarray:
-        """The chance that a query's last neighbour lies in an interval (table, query, direction, interval)."""
+    def chances(self, queries: np.ndarray, floor: np.ndarray) -> np.ndarray:
+        """The chance that a vector whose product with the query is ``floor`` lies in an interval.
+
+        The result has the axes table, query, direction and interval.
+        """
         norms = np.linalg.norm(queries, axis=1)
-        near = np.full(len(queries), -1.0)
-        if len(self.sample) >= self.sample_rank:
-            products = queries @ self.sample.T
-            near = np.partition(products, -self.sample_rank, axis=1)[:, -self.sample_rank] / (norms * self.longest)
-        near = np.clip(near, 0, 0.9999)[:, None, None]
+        near = np.clip(floor / (norms * self.longest), 0, 0.9999)[:, None, None]
         at = np.einsum("tkc,qc->tqk", self.directions[..., :-1], queries / norms[:, None])[..., None]
         z = (self._edges()[:, None] - near * at) / np.sqrt(1 - near ** 2)
         below = 0.5 * (1 + np.tanh(0.7978845608 * (z + 0.044715 * z ** 3)))  # the normal distribution, to 0.0003
@@ -91,20 +86,13 @@ def cells_by_chance(chances: np.ndarray, goal: float, least: float = 0.01) -> np
         least /= 8
 
 
-def fit_tables(vectors: DataFrame, k: int, tables: int, cell_rows: int, seed: int) -> Tables | None:
-    """Draw the hash tables for ``vectors`` (id, vector), about ``cell_rows`` of them a cell; None without any."""
+def draw_tables(vectors: DataFrame, length: int, tables: int, cell_rows: int, seed: int) -> Tables:
+    """Draw hash tables for ``vectors`` of ``length`` components, about ``cell_rows`` of them a cell."""
     number, longest = vectors.agg(F.count("*"), F.max(F.expr(
         "sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * double(x)))"))).first()
-    if not number:
-        return None
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    sample = np.stack(chosen.to_numpy()).astype(np.float64)
-    directions = max(0, math.ceil(math.log2(number / cell_rows)))
-    draw = np.random.default_rng(seed)
-    # Twice the expected rank, and the vector itself may be in the sample.
-    rank = math.ceil(2 * k * len(sample) / number) + 1
-    return Tables(draw.normal(size=(tables, directions, sample.shape[1] + 1)),
-                  draw.uniform(0, _WIDTH, (tables, directions)), longest, sample, rank)
+    directions, draw = max(0, math.ceil(math.log2(max(1, number) / cell_rows))), np.random.default_rng(seed)
+    return Tables(draw.normal(size=(tables, directions, length + 1)), draw.uniform(0, _WIDTH, (tables, directions)),
+                  longest or 1.0)
 
 
 def comparable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -119,15 +107,20 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def best_of(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` vectors with the largest product for each query, ties to the smaller id: query, vector, product."""
+def best_of(queries: np.ndarray, floor: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``k`` vectors with the largest products for each query: query, vector, product.
+
+    Products below the query's ``floor`` are left out; ties go to the smaller id.
+    """
     found = []
     for first in range(0, len(queries), 256):
         rough = queries[first:first + 256] @ vectors.T
         bound = np.partition(rough, -k, axis=1)[:, -k] if rough.shape[1] > k else np.full(len(rough), -np.inf)
+        bound = np.maximum(bound, floor[first:first + 256])
         for at, (row, least) in enumerate(zip(rough, bound), first):
             # The products of a block may differ in their last bits from those of one pair.
-            near = np.flatnonzero(row >= least - 1e-9 * abs(least))
+            near = np.flatnonzero(row >= (least - 1e-9 * abs(least) if np.isfinite(least) else least))
             exact = (vectors[near] * queries[at]).sum(axis=1)
             order = np.lexsort((ids[near], -exact))[:k]
             found.append((np.full(len(order), at), near[order], exact[order]))
@@ -144,70 +137,87 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, miss
     zero or hold null or infinite components, or nan, take no part, nor do
     those of another length than most have. Ties go to the smaller id. Ids
     are whole numbers; each vector of a repeated id is a candidate, and the
-    best of them counts.
+    best of them counts, while one of them is the query.
     """
     spark = vectors.sparkSession
     vectors, queries = (comparable(rows, id_column, vector_column) for rows in (vectors, queries))
     length = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     vectors, queries = (rows.where(F.size("vector") == (length[0] if length else 0)) for rows in (vectors, queries))
-    hashing = fit_tables(vectors, k, tables, cell_rows, seed)
-    if hashing is None:
-        return spark.createDataFrame([], "query_id long, rank int, id long, score double")
-    goal = 1 - missed ** (1 / tables)
+    hashing = draw_tables(vectors, length[0] if length else 0, tables, cell_rows, seed)
+    goal, folder = 1 - missed ** (1 / tables), new_work_dir(spark, "neighbours")
 
     def index(batches):
         for batch in batches:
             if len(batch):
-                cells = hashing.cells(_matrix(batch["vector"]))
-                for table, own in enumerate(cells):
+                for table, own in enumerate(hashing.cells(_matrix(batch["vector"]))):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(own), table)), pa.array(own), batch["id"], batch["vector"]],
                         names=["table", "cell", "id", "vector"])
 
-    def visit(batches):
-        for batch in batches:
-            for first in range(0, len(batch), 512):
-                part = batch.slice(first, 512)
-                for table, chances in enumerate(hashing.chances(_matrix(part["vector"]))):
-                    visited = [cells_by_chance(own, goal) for own in chances]
-                    rows = np.repeat(np.arange(len(part)), [len(cells) for cells in visited])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), table)), pa.array(np.concatenate(visited)),
-                         part["id"].take(pa.array(rows)), part["vector"].take(pa.array(rows))],
-                        names=["table", "cell", "id", "vector"])
-
-    schema = f"table long, cell long, id long, vector {vectors.schema['vector'].dataType.simpleString()}"
-    stored, asked = (rows.select(F.col("id").cast("long"), "vector").mapInArrow(function, schema)
-                     for rows, function in ((vectors, index), (queries, visit)))
-    folder = new_work_dir(spark, "neighbours")
-    parts = [rows.groupBy("table", "cell").agg(F.ceil(F.count("*") / _SLICE_ROWS).alias(name))
-             for rows, name in ((stored, "slices"), (asked, "asked_slices"))]
-    parts[0].join(parts[1], ["table", "cell"]).write.parquet(folder)
-    cells = spark.read.parquet(folder)
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one of its side's slices, and once for every slice of the other side."""
-        return rows.join(cells, ["table", "cell"]).select(
-            "table", "cell", F.pmod(F.xxhash64("id"), own).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other), "id", "vector")
+    def visit(further: bool):
+        def visits(batches):
+            for batch in batches:
+                for first in range(0, len(batch), 512):
+                    part = batch.slice(first, 512)
+                    matrix = _matrix(part["vector"])
+                    own = hashing.cells(matrix, queries=True)
+                    chances = hashing.chances(matrix, part["floor"].to_numpy()) if further else own
+                    for table, home in enumerate(own):
+                        cells = [[cell] for cell in home]
+                        if further:
+                            cells = [found[found != cell] for found, cell in zip(
+                                (cells_by_chance(each, goal) for each in chances[table]), home)]
+                        rows = pa.array(np.repeat(np.arange(len(part)), [len(each) for each in cells]))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(rows), table)), pa.array(np.concatenate(cells), pa.int64()),
+                             *(part[name].take(rows) for name in ("id", "vector", "floor"))],
+                            names=["table", "cell", "id", "vector", "floor"])
+        return visits
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    schema = f"table long, cell long, id long, vector {kind}"
+    stored = vectors.select(F.col("id").cast("long"), "vector").mapInArrow(index, schema)
+    stored.groupBy("table", "cell").agg(F.ceil(F.count("*") / _SLICE_ROWS).alias("slices")).write.parquet(f"{folder}/cells")
+    held = spark.read.parquet(f"{folder}/cells")
 
     def search(block: pa.Table, asking: pa.Table) -> pa.Table:
-        if not len(block) or not len(asking):
-            return pa.table({"table": pa.array([], pa.int64()), "query_id": pa.array([], pa.int64()),
-                             "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        ids, query_ids = block["id"].to_numpy(), asking["id"].to_numpy()
-        query, vector, score = best_of(_matrix(asking["vector"]), _matrix(block["vector"]), ids, k + 1)
-        return pa.table({"table": np.full(len(query), block["table"][0].as_py()), "query_id": query_ids[query],
-                         "id": ids[vector], "score": score})
-
-    keys = ["table", "cell", "slices", "asked_slices"]
-    found = dealt(stored, "slices", "asked_slices").groupBy(*keys).cogroup(
-        dealt(asked, "asked_slices", "slices").groupBy(*keys)).applyInArrow(
-        search, "table long, query_id long, id long, score double").where("id != query_id")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    merged = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    return merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "id", "score")
+        query, vector, score = [np.zeros(0, np.int64)] * 3
+        if len(block) and len(asking):
+            query, vector, score = best_of(_matrix(asking["vector"]), asking["floor"].to_numpy(), _matrix(block["vector"]),
+                                           block["id"].to_numpy(), k + 1)
+        return pa.table({"query_id": asking["id"].to_numpy()[query], "id": block["id"].to_numpy()[vector],
+                         "score": score.astype(np.float64)})
+
+    def found_in(asked: DataFrame) -> DataFrame:
+        """The best vectors of every slice of a cell that a query visits; large cells and many queries are cut."""
+        asked_slices = asked.groupBy("table", "cell").agg(F.ceil(F.count("*") / _SLICE_ROWS).alias("asked_slices"))
+        cells, keys = held.join(asked_slices, ["table", "cell"]), ["table", "cell", "slices", "asked_slices"]
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            """Each row in one of its side's slices, and once for every slice of the other side."""
+            number = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
+            return rows.join(cells, ["table", "cell"]).select(
+                "table", "cell", F.pmod(F.xxhash64("id"), own).alias(own), number, *rows.columns[2:])
+
+        return dealt(stored, "slices", "asked_slices").groupBy(*keys).cogroup(
+            dealt(asked, "asked_slices", "slices").groupBy(*keys)).applyInArrow(
+            search, "query_id long, id long, score double").where("id != query_id")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        merged = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+        return merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+            "query_id", "rank", "id", "score")
+
+    queries = queries.select(F.col("id").cast("long"), "vector").dropDuplicates(["id"])
+    at_home = queries.withColumn("floor", F.lit(float("-inf"))).mapInArrow(visit(False), schema + ", floor double")
+    ranked(found_in(at_home)).write.parquet(f"{folder}/home")
+    home = spark.read.parquet(f"{folder}/home")
+    floors = home.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+    further = queries.join(floors, "id", "left").select(
+        "id", "vector", F.coalesce("floor", F.lit(float("-inf"))).alias("floor")).mapInArrow(
+        visit(True), schema + ", floor double")
+    return ranked(home.drop("rank").unionByName(found_in(further)))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tierlake.llm.words import WordHasher, mixed, slices, text_bytes, word_spans
 from tierlake.session import new_work_dir
 
 #: Side of a tile, units with a rank, and how many cells a pair may cost before a tile is sorted instead.
-_TILE, _RANKED, _SPARSE = 1_024, 16_384, 16
+_TILE, _RANKED, _SPARSE = 1_024, 1 << 20, 16
 #: Bits of the map that tells units that may be frequent from those that are not; 8 MB.
 _BITS = 1 << 26
 _RUN_BYTES = 1 << 21
@@ -51,6 +51,11 @@ def count_pairs(left: np.ndarray, right: np.ndarray, keys: np.ndarray) -> tuple[
     return np.concatenate([*places, own[first]]), np.concatenate([*counts, found])
 
 
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The key of the unit that two overlapping ones make up; no key is as small as a rank."""
+    return (mixed(left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.view(np.uint64)) | np.uint64(1 << 32)).view(np.int64)
+
+
 class _Run:
     """The words of some texts and where the pieces between punctuation begin."""
 
@@ -69,16 +74,18 @@ class _Run:
         self.text = np.repeat(np.arange(last - first), np.diff(words))
         data, offsets = text_bytes(pa.array(self.langs, pa.string()))
         salts = self.hasher.words(data, offsets[:-1], offsets[1:])
-        self.words = mixed(self.hasher.words(self.data, self.starts, self.ends) ^ mixed(salts)[self.text])
+        words = self.hasher.words(self.data, self.starts, self.ends)
+        self.words = pair_keys(mixed(salts)[self.text], words)
         stops = np.searchsorted(np.flatnonzero(ends_piece[self.data]), self.starts)
         begins = np.diff(stops, prepend=-1).astype(bool) | np.diff(self.text, prepend=-1).astype(bool)
         self.pieces = np.append(np.flatnonzero(begins), len(self.starts))
 
-    def units(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every phrase of ``size`` words within a piece, and its first word."""
-        if size == 1:
-            return self.words, np.arange(len(self.words))
-        return self.hasher.windows(self.words, self.pieces, size)
+    def units(self, size: int) -> np.ndarray:
+        """The key of the phrase of ``size`` words that starts at each word, whether it stays in one piece or not."""
+        keys = self.words
+        for _ in range(size - 1):
+            keys = pair_keys(keys[:-1], keys[1:])
+        return keys
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -91,7 +98,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 words = [run.data[a:b].tobytes().lower() for a, b in zip(run.starts[at], run.ends[at])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([run.langs[n] for n in run.text[at]], pa.string()), pa.array(words, pa.binary()).cast(pa.string()),
-                     pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "phrase", "key", "count"])
+                     pa.array(keys), pa.array(counts)], names=["lang", "phrase", "key", "count"])
 
     return (docs.mapInArrow(count, "lang string, phrase string, key long, count long")
             .groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("count").alias("count")))
@@ -132,23 +139,31 @@ def longer_phrases(docs: DataFrame, units: DataFrame, size: int, least: int) ->
         for batch in batches:
             for first, last in slices(batch["text"], _RUN_BYTES):
                 run = _Run(batch, first, last)
-                shorter = np.zeros(len(run.words) + 1, np.int64)
-                keys, at = run.units(size - 1)
-                shorter[at] = keys.view(np.int64)
-                keys, at = run.units(size)
+                shorter, ends = run.units(size - 1), np.repeat(run.pieces[1:], np.diff(run.pieces))
+                at = np.flatnonzero(np.arange(len(ends)) + size <= ends)
                 bits = shorter & (_BITS - 1)
                 may = (frequent[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1).astype(bool)
-                kept = may[at] & may[at + 1]
-                keys, at = keys[kept].view(np.int64), at[kept]
+                at = at[may[at] & may[at + 1]]
                 ranks = rank(shorter)
-                place, counts = count_pairs(ranks[at], ranks[at + 1], keys)
+                place, counts = count_pairs(ranks[at], ranks[at + 1], pair_keys(shorter[at], shorter[at + 1]))
+                # Ranks are short numbers, so they take less room than keys on their way to the sum.
+                names = np.where(ranks >= 0, ranks, shorter)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column) for column in (keys[place], shorter[at[place]], shorter[at[place] + 1], counts)],
-                    names=["key", "left", "right", "count"])
+                    [pa.array(column) for column in (names[at[place]], names[at[place] + 1], counts)],
+                    names=["left", "right", "count"])
 
-    return (docs.mapInArrow(count, "key long, left long, right long, count long").groupBy("key")
-            .agg(F.first("left").alias("left"), F.first("right").alias("right"), F.sum("count").alias("count"))
-            .where(F.col("count") >= least))
+    def name(batches):
+        for batch in batches:
+            pair = [batch["left"].to_numpy().copy(), batch["right"].to_numpy().copy()]
+            for names in pair:
+                has_rank = (names >= 0) & (names < _RANKED)
+                names[has_rank] = ranked[names[has_rank]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pair_keys(*pair)), *map(pa.array, pair), batch["count"]], names=["key", "left", "right", "count"])
+
+    return (docs.mapInArrow(count, "left long, right long, count long").groupBy("left", "right")
+            .agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+            .mapInArrow(name, "key long, left long, right long, count long"))
 
 
 def cut_score(a: str, n: str, left: str, right: str) -> str:
