@@ -197,7 +197,7 @@ def list_data_files(spark: SparkSession, data_paths: str | list[str]) -> DataFra
     return list_parquet_files(spark, data_paths)
 
 
-def _without_store(path: str) -> Column:
+def _without_store(path: str | Column) -> Column:
     """A path without scheme and host, which listings may add or write in another way."""
     return F.regexp_replace(path, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
 
@@ -222,9 +222,12 @@ def lake_metadata(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.col("n.table").alias("table_name"),
         F.upper(F.col("props")["write.parquet.compression-codec"]).alias("codec"),
         "created_at", F.map_entries("props").alias("properties"))
-    made = snapshot_rows(log).select(
+    wrote = F.coalesce(F.col("summary")["rewritten"].cast("long"), F.col("snapshot_id"))
+    places = log.where("data_path is not null").groupBy("table_id", wrote.alias("snapshot_id")).agg(
+        _without_store(F.max_by("data_path", "seq")).alias("dir"))
+    made = snapshot_rows(log).join(places, ["table_id", "snapshot_id"]).select(
         "table_id", "snapshot_id", "parent_id", "event",
-        F.coalesce("base_id", "snapshot_id").alias("base_id"), _without_store("data_path").alias("dir"))
+        F.coalesce("base_id", "snapshot_id").alias("base_id"), "dir")
     parents = made.select("table_id", F.col("snapshot_id").alias("parent_id"), "base_id")
     # A parent shows its own files and those that the appends before it added to the same base.
     removals = made.where(F.col("event") != "append").drop("base_id").join(
