@@ -206,7 +206,7 @@ def test_chat_masks_cover_exactly_the_assistant_texts(spark):
     library = Tokenizer.from_str(content.decode())
     library.add_special_tokens([AddedToken(mark, normalized=False) for mark in (chat.TURN, chat.TEXT, chat.END)])
     for text in [chat.render([{"role": "user", "text": text}])[0] for text in [*ODD, tricky, "  I'll pay 12\n\n x "]]:
-        assert chat.chat_encoder(content).encode(text)[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert chat.ChatEncoder(content).encode(text)[0].tolist() == library.encode(text, add_special_tokens=False).ids
     formatted = chat.format_conversations(conversations, content)
     found = {row.conv_id: row for row in formatted.collect()}
     assert chat.parse(found[1].formatted) == [("user", tricky), ("assistant", tricky), ("assistant", "\\|b é漢😀\n")]
@@ -221,3 +221,37 @@ def test_chat_masks_cover_exactly_the_assistant_texts(spark):
     lambda docs: encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(_docs(spark, [])).count() == 0
+
+
+def test_long_texts_without_blanks_are_encoded(spark):
+    import sentencepiece
+    content = tokenizer_file("piece_bpe_32k.model")
+    library, draw = sentencepiece.SentencePieceProcessor(model_proto=content), random.Random(9)
+    texts = ["".join(draw.choices(letters, k=100_000)) for letters in ("漢字仮名交文章長", "สวัสดีครับ", "😀😎a")]
+    for text, row in zip(texts, encode_pieces(_docs(spark, texts), content).orderBy("doc_id").collect()):
+        assert row.ids == library.encode(text) and row.round_trip
+
+
+def test_tasks_do_not_need_the_package(tmp_path):
+    """Python workers that can't import the package still encode; the texts are made up."""
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    script = f"""
+import sys
+sys.path.insert(0, {root!r})
+from tierlake.session import build_session
+from tierlake.llm import chat, sentence_pieces, near_duplicates, quality_rules
+from tierlake.llm.encoders import tokenizer_file
+spark = build_session("local[2]", shuffle_partitions=2)
+docs = spark.createDataFrame([(1, "one two three four five six"), (2, "seven")], "doc_id long, text string")
+assert sentence_pieces.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).where("round_trip").count() == 2
+turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "ho")], "conv_id long, turn long, role string, text string")
+content = tokenizer_file("byte_bpe_50k.json")
+assert chat.conversation_digests(chat.format_conversations(turns, content), content).first().loss_chars == 2
+assert near_duplicates.near_duplicates(docs.union(docs.selectExpr("doc_id + 2", "text || ' '"))).count() == 4
+labels = docs.selectExpr("doc_id", "doc_id % 2 as quality")
+assert quality_rules.judge_quality(docs, labels).count() == 2
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=300)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,12 +81,6 @@ class ChatEncoder:
         return self.library.decode_bytes(ids.tolist()).decode()
 
 
-@lru_cache(maxsize=2)
-def chat_encoder(content: bytes) -> ChatEncoder:
-    """The encoder for a tokenizer's content; the tasks of one Python worker share it."""
-    return ChatEncoder(content)
-
-
 def loss_mask(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which tokens, given by their first and end bytes, lie in one of the sorted spans."""
     if not len(starts):
@@ -108,7 +101,7 @@ def format_conversations(conversations: DataFrame, tokenizer: bytes) -> DataFram
     turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
 
     def encode(batches):
-        encoder = chat_encoder(sent.value)
+        encoder = ChatEncoder(sent.value)
         for batch in batches:
             texts, ids, masks = [], [], []
             for turns in batch["turns"]:
@@ -135,7 +128,7 @@ def conversation_digests(formatted: DataFrame, tokenizer: bytes) -> DataFrame:
     sent = formatted.sparkSession.sparkContext.broadcast(tokenizer)
 
     def read(batches):
-        decoder = chat_encoder(sent.value)
+        decoder = ChatEncoder(sent.value)
         for batch in batches:
             rows = []
             for text, ids, mask in zip(batch["formatted"].to_pylist(), batch["ids"], batch["loss_mask"]):

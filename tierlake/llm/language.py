@@ -57,8 +57,10 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 300) -> Languag
     or language are left out; without any others there is no model.
     """
     usable = docs.where("lang is not null and trim(text) <> ''").select("lang", "text", F.xxhash64("text").alias("draw"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    least = usable.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
+    least = usable.select("lang", "draw", F.pmod(F.xxhash64("draw"), F.lit(256)).alias("salt")).distinct()
+    for group in (["lang", "salt"], ["lang"]):  # no task ranks all rows of a frequent language
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        least = least.withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
     chosen = F.broadcast(least.select("lang", "draw"))  # at most rows_per_language for each language
 
     def extract(batches):
@@ -67,10 +69,19 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 300) -> Languag
                     .astype(np.float16).tobytes() for at in range(len(batch))]
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.binary())], names=["lang", "features"])
 
-    rows = (usable.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"]).select("lang", "text")
-            .mapInArrow(extract, "lang string, features binary").toPandas())
-    if not len(rows):
+    found = (usable.join(chosen, ["lang", "draw"]).dropDuplicates(["lang", "draw"]).select("lang", "text")
+             .mapInArrow(extract, "lang string, features binary").groupBy().applyInArrow(
+                 _fit_sample, "languages array<string>, weights binary, bias binary, trust array<double>").first())
+    if found is None:
         return None
+    bias = np.frombuffer(found.bias, np.float32)
+    return LanguageModel(found.languages, codewords(len(found.languages)),
+                         np.frombuffer(found.weights, np.float32).reshape(-1, len(bias)), bias, np.array(found.trust))
+
+
+def _fit_sample(sample: pa.Table) -> pa.Table:
+    """Fit the classifiers of all bits to the sample, in one task."""
+    rows = sample.to_pandas()
     rows = rows.sort_values(["lang", "features"], ignore_index=True)
     features = np.frombuffer(b"".join(rows.pop("features")), np.float16).reshape(len(rows), -1)
     languages = sorted(rows["lang"].unique())
@@ -79,7 +90,8 @@ def fit_language_model(docs: DataFrame, rows_per_language: int = 300) -> Languag
     held = np.arange(len(rows)) % 5 == 4
     weights, bias = fit_linear(features[~held], targets[~held])
     right = ((features[held].astype(np.float32) @ weights + bias) * targets[held] > 0).mean(axis=0) if held.any() else np.ones(code.shape[1])
-    return LanguageModel(languages, code, weights, bias, np.maximum(right - 0.5, 0.01))
+    return pa.table({"languages": [[str(language) for language in languages]], "weights": [weights.astype(np.float32).tobytes()],
+                     "bias": [bias.astype(np.float32).tobytes()], "trust": [np.maximum(right - 0.5, 0.01).tolist()]})
 
 
 def detect_language(docs: DataFrame, model: LanguageModel | None, least_lead: float = 0.05) -> DataFrame:

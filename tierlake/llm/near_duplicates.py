@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.llm.bit_maps import bit_map, may_hold
 from tierlake.llm.components import connected_components
 from tierlake.llm.words import WordHasher, mixed, shingle_sets
 from tierlake.session import new_work_dir
@@ -25,8 +26,6 @@ from tierlake.session import new_work_dir
 VALUES, MOST_MISSED = 3, 0.00015
 #: Shingles that one task compares with as many others; larger groups are cut into blocks.
 _BLOCK_SHINGLES = 4_000_000
-#: Up to so many candidates are broadcast to fetch their texts (some 50 MB); more are joined by a shuffle.
-_MOST_BROADCAST = 500_000
 
 
 def keys_for(percent: int) -> int:
@@ -70,9 +69,16 @@ def sketches(docs: DataFrame, n_keys: int, size: int = 5) -> DataFrame:
 
 def candidate_links(nodes: DataFrame, n_keys: int) -> DataFrame:
     """Link each node (node, keys) to the least node with which it shares the key of a table."""
-    first = nodes.select("node", "keys", F.posexplode(F.slice("keys", 1, n_keys)).alias("i", "a"))
-    tables = (first.select("node", "i", "a", F.posexplode(F.slice("keys", n_keys + 1, n_keys)).alias("j", "b"))
-              .select("node", F.xxhash64("i", "j", "a", "b").alias("key")))
+    keys = nodes.select("node", F.posexplode("keys").alias("i", "key")).select(
+        "node", (F.col("i") < n_keys).alias("first"), F.xxhash64("i", "key").alias("half"))
+    # The key of a table can only be shared if both its halves are; most nodes have none.
+    shared = keys.groupBy("half").agg(F.min("node").alias("least"), F.max("node").alias("most")).where(
+        "least < most").select("half")
+    halves = keys.join(shared, "half").groupBy("node").agg(
+        F.collect_list(F.when(F.col("first"), F.col("half"))).alias("a"),
+        F.collect_list(F.when(~F.col("first"), F.col("half"))).alias("b"))
+    tables = halves.select("node", F.explode("a").alias("a"), "b").select("node", "a", F.explode("b").alias("b")).select(
+        "node", F.xxhash64("a", "b").alias("key"))
     shared = (tables.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").select(F.col("key").alias("shared"), "least"))
     return tables.join(shared, F.col("key") == F.col("shared")).where("node != least").select("node", "least").distinct()
@@ -144,8 +150,15 @@ def verified_links(docs: DataFrame, members: DataFrame, percent: int, size: int)
     """
     cells = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))).alias("cell")
-    if members.count() <= _MOST_BROADCAST:
-        members = F.broadcast(members)
+    wanted = bit_map(members.select(F.xxhash64("of").alias("key")))
+
+    def candidates(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted, batch["key"].to_numpy())))
+
+    # Only texts of candidates, and a few others, go through the shuffle of the join.
+    docs = docs.withColumn("key", F.xxhash64("doc_id"))
+    docs = docs.mapInArrow(candidates, docs.schema).drop("key")
     texts = docs.join(members, docs["doc_id"].eqNullSafe(members["of"])).select("node", "group", "block", cells, "text")
 
     def link(cell: pa.Table) -> pa.Table:

@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierlake.llm.bit_maps import bit_map, may_hold
 from tierlake.llm.words import WordHasher, mixed, slices, text_bytes, word_spans
 from tierlake.session import new_work_dir
 
 #: Side of a tile, units with a rank, and how many cells a pair may cost before a tile is sorted instead.
 _TILE, _RANKED, _SPARSE = 1_024, 1 << 20, 16
-#: Bits of the map that tells units that may be frequent from those that are not; 8 MB.
-_BITS = 1 << 26
 _RUN_BYTES = 1 << 21
 UNKNOWN = "und"
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -104,28 +103,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("count").alias("count")))
 
 
-def _bit_map(units: DataFrame) -> np.ndarray:
-    """One bit for each hash of a frequent unit: at most 8 MB, whatever their number."""
-    def fill(rows: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << 16, bool)
-        bits[rows["bit"].to_numpy() & 0xFFFF] = True
-        return pa.table({"part": rows["part"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    bit = F.col("key").bitwiseAND(F.lit(_BITS - 1))
-    parts = units.select(bit.alias("bit"), F.shiftright(bit, 16).alias("part")).distinct().groupBy("part").applyInArrow(
-        fill, "part long, bits binary")
-    whole = np.zeros((_BITS >> 16, 1 << 13), np.uint8)
-    for part, bits in parts.collect():
-        whole[part] = np.frombuffer(bits, np.uint8)
-    return whole.ravel()
-
-
 def longer_phrases(docs: DataFrame, units: DataFrame, size: int, least: int) -> DataFrame:
     """Phrases of ``size`` words with at least ``least`` occurrences, from the frequent ones with a word less.
 
     Returns key, the keys ``left`` and ``right`` of the two units that make up the phrase, and count.
     """
-    frequent = _bit_map(units)
+    frequent = bit_map(units)
     ranked = units.orderBy(F.desc("count"), "key").limit(_RANKED).select("key").toPandas()["key"].to_numpy(np.int64)
     by_key = np.argsort(ranked)
 
@@ -141,8 +124,7 @@ def longer_phrases(docs: DataFrame, units: DataFrame, size: int, least: int) ->
                 run = _Run(batch, first, last)
                 shorter, ends = run.units(size - 1), np.repeat(run.pieces[1:], np.diff(run.pieces))
                 at = np.flatnonzero(np.arange(len(ends)) + size <= ends)
-                bits = shorter & (_BITS - 1)
-                may = (frequent[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1).astype(bool)
+                may = may_hold(frequent, shorter)
                 at = at[may[at] & may[at + 1]]
                 ranks = rank(shorter)
                 place, counts = count_pairs(ranks[at], ranks[at + 1], pair_keys(shorter[at], shorter[at + 1]))

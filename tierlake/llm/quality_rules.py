@@ -61,9 +61,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
             yield pa.RecordBatch.from_arrays([batch["quality"].cast(pa.int64()), pa.array(rows, pa.binary())],
                                              names=["quality", "features"])
 
-    rows = sample.mapInArrow(extract, "quality long, features binary").toPandas()
+    found = sample.mapInArrow(extract, "quality long, features binary").groupBy().applyInArrow(
+        _fit_sample, "weights binary, bias double, slope double, shift double").first()  # one task fits the bounded sample
+    return found and QualityModel(np.frombuffer(found.weights, np.float32), found.bias, found.slope, found.shift)
+
+
+def _fit_sample(sample: pa.Table) -> pa.Table:
+    """Fit and calibrate the classifier; no row comes back without both classes."""
+    names = ["weights", "bias", "slope", "shift"]
+    rows = sample.to_pandas()
     if rows["quality"].nunique() < 2:
-        return None
+        return pa.table([pa.array([], kind) for kind in (pa.binary(), *[pa.float64()] * 3)], names=names)
     rows = rows.sort_values(["quality", "features"], ignore_index=True)
     features = np.frombuffer(b"".join(rows.pop("features")), np.float16).reshape(len(rows), -1)
     good = rows["quality"].to_numpy() == 1
@@ -73,7 +81,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
     weights, bias = fit_linear(features[~held], np.where(good[~held], 1, -1)[:, None].astype(np.float32))
     tried = held if held.any() else ~held
     slope, shift = fit_calibration((features[tried].astype(np.float32) @ weights + bias)[:, 0].astype(float), good[tried])
-    return QualityModel(weights[:, 0], float(bias[0]), slope, shift)
+    return pa.table([[weights[:, 0].tobytes()], [float(bias[0])], [float(slope)], [float(shift)]], names=names)
 
 
 def repeated_words(windows: np.ndarray, size: int = WINDOW) -> int:

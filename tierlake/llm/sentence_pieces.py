@@ -10,7 +10,6 @@ is then the segmentation that byte-pair merging gives, and it is the only one.
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 import numpy as np
@@ -20,9 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.llm.encoders import tokenizer_file
 
 _SPACE = "▁"
-_MOST_WORDS = 1_000_000
-#: The transducer that each model's tasks share in one Python worker, with the words it has met.
-_WARM: dict[str, dict] = {}
+_MOST_WORDS, _LONGEST_KEPT = 1_000_000, 64
 
 
 class PieceTransducer(dict):
@@ -31,7 +28,6 @@ class PieceTransducer(dict):
     def __init__(self, content: bytes):
         """Compile a BPE model with byte fallback whose normaliser only marks spaces."""
         import sentencepiece
-        self.digest = hashlib.sha256(content).hexdigest()
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
         if model.encode("  ﬁ", out_type=str)[0][0] != _SPACE or model.decode(model.encode("  ﬁ")) != "  ﬁ":
             raise ValueError("only models that keep the text as it is can be compiled")
@@ -94,8 +90,12 @@ class PieceTransducer(dict):
         return False
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-2:] not in self.pairs:  # no piece reaches over this border
-            self[word] = found = self[word[:-1]] + self[word[-1]]
+        # No piece reaches over these borders, so the parts between them are encoded on their own.
+        borders = [at for at in range(1, len(word)) if word[at - 1:at + 1] not in self.pairs]
+        if borders:
+            found = b"".join(self[word[a:b]] for a, b in zip([0, *borders], [*borders, len(word)]))
+            if len(word) <= _LONGEST_KEPT:
+                self[word] = found
             return found
         path, at, dead = [], 0, set()
         piece = self._prefix(word)
@@ -145,14 +145,12 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     compiled = PieceTransducer(model)
 
     def encode(batches):
-        from tierlake.llm.sentence_pieces import _WARM
-        transducer = _WARM.setdefault(compiled.digest, compiled)
         for batch in batches:
             found, same = [], []
             for text in batch["text"]:
                 text = text.as_py() or ""
-                found.append(np.frombuffer(transducer.encode(text), "<i4"))
-                same.append(transducer.decode(found[-1].tolist()) == text)
+                found.append(np.frombuffer(compiled.encode(text), "<i4"))
+                same.append(compiled.decode(found[-1].tolist()) == text)
             sizes = np.array([len(ids) for ids in found], np.int64)
             ids = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
                                            pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
