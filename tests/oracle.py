@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("raw_customer", "raw_orders", "raw_lineitem", "order_changes", "table_catalog",
-          "table_events", "data_files", "query_log")
+          "table_events", "data_files", "query_log", "table_inputs", "nation")
 
 
 def data_dir(scale: str) -> str:

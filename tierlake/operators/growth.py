@@ -27,17 +27,17 @@ from tierlake.session import shared_dir
 
 def _node_weights(plus: DataFrame, minus: DataFrame) -> DataFrame:
     return plus.unionByName(minus).groupBy("table_id", "node").agg(
-        F.sum("rc").alias("w_rows"), F.sum("sz").alias("w_bytes"))
+        F.sum("rc").alias("w_rows"), F.sum("sz").alias("w_bytes"), F.sum("fc").alias("w_files"))
 
 
 def _with_weights(nodes: DataFrame, w: DataFrame) -> DataFrame:
     return nodes.join(w, ["table_id", "node"], "left").select(
         "table_id", "node", "parent", F.coalesce("w_rows", F.lit(0)).alias("w_rows"),
-        F.coalesce("w_bytes", F.lit(0)).alias("w_bytes"))
+        F.coalesce("w_bytes", F.lit(0)).alias("w_bytes"), F.coalesce("w_files", F.lit(0)).alias("w_files"))
 
 
 def visible_totals(events: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows and bytes of visible data files after every snapshot-making commit.
+    """Rows, bytes and number of visible data files after every snapshot-making commit.
 
     Fast path: the lineage is built once with the plain weights (add at the
     adding snapshot, subtract at every removing snapshot). The same lineage
@@ -50,16 +50,16 @@ def visible_totals(events: DataFrame, files: DataFrame) -> DataFrame:
     depth_cols = ["table_id", "node"]
     data = files.where(F.col("content") == 0).select(
         "file_path", "table_id", F.col("snapshot_id").alias("A"), "removed_in",
-        F.col("record_count").alias("rc"), F.col("file_size_in_bytes").alias("sz"))
+        F.col("record_count").alias("rc"), F.col("file_size_in_bytes").alias("sz"), F.lit(1).alias("fc"))
     node_keys = nodes.select(*depth_cols)
     added = data.join(node_keys.withColumnRenamed("node", "A"), ["table_id", "A"], "left_semi")
-    entries = (added.select("file_path", "table_id", "rc", "sz", F.explode("removed_in").alias("R"))
+    entries = (added.select("file_path", "table_id", "rc", "sz", "fc", F.explode("removed_in").alias("R"))
                .join(node_keys.withColumnRenamed("node", "R"), ["table_id", "R"], "left_semi"))
     plain = _node_weights(
-        added.select("table_id", F.col("A").alias("node"), "rc", "sz"),
+        added.select("table_id", F.col("A").alias("node"), "rc", "sz", "fc"),
         entries.select("table_id", F.col("R").alias("node"), (-F.col("rc")).alias("rc"),
-                       (-F.col("sz")).alias("sz")))
-    lin = build_lineage(_with_weights(nodes, plain), weights=("w_rows", "w_bytes"))
+                       (-F.col("sz")).alias("sz"), (-F.col("fc")).alias("fc")))
+    lin = build_lineage(_with_weights(nodes, plain), weights=("w_rows", "w_bytes", "w_files"))
     depth = lin.depth.select("table_id", "node", "depth")
 
     with_da = added.join(depth.select("table_id", F.col("node").alias("A"),
@@ -97,25 +97,28 @@ def visible_totals(events: DataFrame, files: DataFrame) -> DataFrame:
     effective = below.join(hidden, "file_path", "left_anti")
     kept = with_da.join(hidden, "file_path", "left_anti")
     right = _node_weights(
-        kept.select("table_id", F.col("A").alias("node"), "rc", "sz"),
-        effective.join(kept.select("file_path", "rc", "sz"), "file_path").select(
+        kept.select("table_id", F.col("A").alias("node"), "rc", "sz", "fc"),
+        effective.join(kept.select("file_path", "rc", "sz", "fc"), "file_path").select(
             "table_id", F.col("R").alias("node"), (-F.col("rc")).alias("rc"),
-            (-F.col("sz")).alias("sz")))
-    p = plain.select(*depth_cols, F.col("w_rows").alias("p_rows"), F.col("w_bytes").alias("p_bytes"))
-    r = right.select(*depth_cols, F.col("w_rows").alias("r_rows"), F.col("w_bytes").alias("r_bytes"))
+            (-F.col("sz")).alias("sz"), (-F.col("fc")).alias("fc")))
+    p = plain.select(*depth_cols, F.col("w_rows").alias("p_rows"), F.col("w_bytes").alias("p_bytes"), F.col("w_files").alias("p_files"))
+    r = right.select(*depth_cols, F.col("w_rows").alias("r_rows"), F.col("w_bytes").alias("r_bytes"), F.col("w_files").alias("r_files"))
     zero = F.lit(0)
     differ = (p.join(r, depth_cols, "full_outer")
               .where((F.coalesce("p_rows", zero) != F.coalesce("r_rows", zero))
-                     | (F.coalesce("p_bytes", zero) != F.coalesce("r_bytes", zero)))
+                     | (F.coalesce("p_bytes", zero) != F.coalesce("r_bytes", zero))
+                     | (F.coalesce("p_files", zero) != F.coalesce("r_files", zero)))
               .limit(1).count())
     sums = lin.depth
     if differ:
-        sums = build_lineage(_with_weights(nodes, right), weights=("w_rows", "w_bytes")).depth
+        sums = build_lineage(_with_weights(nodes, right), weights=("w_rows", "w_bytes", "w_files")).depth
     return (snapshot_rows(events).select("table_id", "seq", "snapshot_id", "committed_at")
             .join(sums.select("table_id", F.col("node").alias("snapshot_id"),
                               F.col("path_w_rows").cast("long").alias("rows_cnt"),
-                              F.col("path_w_bytes").cast("long").alias("bytes")),
+                              F.col("path_w_bytes").cast("long").alias("bytes"),
+                              F.col("path_w_files").cast("long").alias("files")),
                   ["table_id", "snapshot_id"], "left")
             .select("table_id", "seq", "snapshot_id", "committed_at",
                     F.coalesce("rows_cnt", F.lit(0)).alias("rows_cnt"),
-                    F.coalesce("bytes", F.lit(0)).alias("bytes")))
+                    F.coalesce("bytes", F.lit(0)).alias("bytes"),
+                    F.coalesce("files", F.lit(0)).alias("files")))

@@ -189,7 +189,7 @@ def snapshot_diff_of(events: DataFrame, files: DataFrame) -> DataFrame:
 def table_growth_of(events: DataFrame, files: DataFrame) -> DataFrame:
     """Visible rows and bytes of each table after every snapshot it made."""
     from tierlake.operators.growth import visible_totals
-    return visible_totals(events, files)
+    return visible_totals(events, files).drop("files")
 
 
 # ------------------------------------------------------- our own lakes

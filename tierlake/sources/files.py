@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FOOTER_SCHEMA = "file_path string, file_size_in_bytes bigint, record_count bigint, codec string"
+FOOTER_SCHEMA = "file_path string, file_size_in_bytes bigint, record_count bigint, codec string, columns array<string>"
 
 
 def list_parquet_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -27,7 +27,7 @@ def list_parquet_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def with_footers(listing: DataFrame) -> DataFrame:
-    """Add each file's row count and compression codec (as named in its footer).
+    """Add each file's row count, compression codec and columns (as named in its footer).
 
     The per-batch function is defined here, not at module level, so Spark
     ships it by value: executors need pyarrow, not this package.
@@ -46,15 +46,17 @@ def with_footers(listing: DataFrame) -> DataFrame:
     def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.parquet as pq
         for pdf in batches:
-            counts, codecs = [], []
+            counts, codecs, columns = [], [], []
             for path in pdf["file_path"]:
                 with open_file(path) as handle:
-                    meta = pq.ParquetFile(handle).metadata
+                    footer = pq.ParquetFile(handle)
+                    meta = footer.metadata
+                    columns.append(footer.schema_arrow.names)
                 names = {meta.row_group(i).column(j).compression
                          for i in range(meta.num_row_groups) for j in range(meta.num_columns)}
                 counts.append(meta.num_rows)
                 codecs.append(",".join(sorted(names)) if names else None)
-            yield pdf.assign(record_count=counts, codec=codecs)[
-                ["file_path", "file_size_in_bytes", "record_count", "codec"]]
+            yield pdf.assign(record_count=counts, codec=codecs, columns=columns)[
+                ["file_path", "file_size_in_bytes", "record_count", "codec", "columns"]]
 
     return listing.select("file_path", "file_size_in_bytes").mapInPandas(footers, FOOTER_SCHEMA)

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierlake.sources.files import list_parquet_files, with_footers
+
 _S, _L, _I, _D, _DT = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.DateType()
 _TS, _NTZ = T.TimestampType(), T.TimestampNTZType()
 
@@ -48,6 +51,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "table_events": _schema(
         ("table_id", _L), ("seq", _L), ("event", _S), ("snapshot_id", _L), ("parent_id", _L),
         ("committed_at", _TS), ("data_path", _S), ("columns", _COLS), ("summary", _KV)),
+    "table_inputs": _schema(("table_id", _L), ("input_id", _L)),
+    "nation": _schema(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),
     "data_files": _schema(
         ("file_path", _S), ("table_id", _L), ("snapshot_id", _L),
         ("removed_in", T.ArrayType(_L, True)), ("content", _I), ("file_format", _S),
@@ -92,6 +97,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, check: bool = True
         if _shape(found) != _shape(declared):
             raise SchemaMismatch(
                 f"{path}: expected {declared.simpleString()}, found {found.simpleString()}")
+        files = list_parquet_files(spark, path)
+        if files.limit(2).count() > 1:  # merging hides a column that only some of the files lack
+            fewer = with_footers(files).where(F.col("columns") != F.lit([f.name for f in declared.fields])).first()
+            if fewer:
+                raise SchemaMismatch(f"{fewer.file_path}: expected the columns of {declared.simpleString()}, found {fewer.columns}")
     return spark.read.schema(declared).parquet(path)
 
 

@@ -36,16 +36,19 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def read_feed_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of feed ``name`` landing in ``folder``.
+    """Stream the Parquet files of feed ``name`` in ``folder``.
 
-    Files matching ``pattern`` (default ``<name>.parquet``) are picked up as
-    they appear; each is read once, tracked by the query's checkpoint.
+    Without ``pattern`` the feed is ``<name>.parquet``, one file or a folder of
+    part files; with it, all files that match. Files are picked up as they
+    appear; each is read once, tracked by the query's checkpoint.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", pattern or f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # Spark streams from a single file only if a glob names it, so the last letter is written as one.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 # ------------------------------------------------------------- ingest
