@@ -14,6 +14,7 @@ from tierlake.streaming import feeds
 @pytest.mark.parametrize("job, sql", [
     (planning.layer_freshness_report, planning.LAYER_FRESHNESS_SQL),
     (planning.storage_trend_daily, planning.STORAGE_TREND_SQL),
+    (planning.expire_snapshots, planning.EXPIRED_SNAPSHOTS_SQL),
     (suppliers.suppliers_blocking_orders, suppliers.SUPPLIERS_BLOCKING_SQL)])
 def test_reports_equal_sql(spark, data_root, scale, job, sql):
     compare(job(spark, f"{data_root}/{scale}"), f"{data_root}/{scale}", sql)

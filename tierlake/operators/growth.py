@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.operators.lineage import build_lineage, lineage_nodes, snapshot_rows
-from tierlake.session import shared_dir
+from tierlake.operators.lineage import Lineage, build_lineage, lineage_nodes, snapshot_rows
+from tierlake.session import new_work_dir, shared_dir
 
 
 def _node_weights(plus: DataFrame, minus: DataFrame) -> DataFrame:
@@ -36,32 +36,12 @@ def _with_weights(nodes: DataFrame, w: DataFrame) -> DataFrame:
         F.coalesce("w_bytes", F.lit(0)).alias("w_bytes"), F.coalesce("w_files", F.lit(0)).alias("w_files"))
 
 
-def visible_totals(events: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows, bytes and number of visible data files after every snapshot-making commit.
+def effective_removals(added: DataFrame, lin: Lineage) -> tuple[DataFrame, DataFrame]:
+    """Files that some snapshot shows, and the topmost removals (file_path, table_id, R) below the adding snapshot A.
 
-    Fast path: the lineage is built once with the plain weights (add at the
-    adding snapshot, subtract at every removing snapshot). The same lineage
-    classifies each removal; only when some file needs other weights (a
-    removal at or above its adding snapshot, one beside its branch, or nested
-    removals) is a second pass run with the corrected weights.
+    A file is visible in the subtree of A without the subtrees of these removals.
     """
-    shared_dir(events.sparkSession)
-    nodes = lineage_nodes(events).checkpoint(eager=True)
-    depth_cols = ["table_id", "node"]
-    data = files.where(F.col("content") == 0).select(
-        "file_path", "table_id", F.col("snapshot_id").alias("A"), "removed_in",
-        F.col("record_count").alias("rc"), F.col("file_size_in_bytes").alias("sz"), F.lit(1).alias("fc"))
-    node_keys = nodes.select(*depth_cols)
-    added = data.join(node_keys.withColumnRenamed("node", "A"), ["table_id", "A"], "left_semi")
-    entries = (added.select("file_path", "table_id", "rc", "sz", "fc", F.explode("removed_in").alias("R"))
-               .join(node_keys.withColumnRenamed("node", "R"), ["table_id", "R"], "left_semi"))
-    plain = _node_weights(
-        added.select("table_id", F.col("A").alias("node"), "rc", "sz", "fc"),
-        entries.select("table_id", F.col("R").alias("node"), (-F.col("rc")).alias("rc"),
-                       (-F.col("sz")).alias("sz"), (-F.col("fc")).alias("fc")))
-    lin = build_lineage(_with_weights(nodes, plain), weights=("w_rows", "w_bytes", "w_files"))
     depth = lin.depth.select("table_id", "node", "depth")
-
     with_da = added.join(depth.select("table_id", F.col("node").alias("A"),
                                       F.col("depth").alias("dA")), ["table_id", "A"])
     removals = (with_da.select("file_path", "table_id", "A", "dA", F.explode("removed_in").alias("R"))
@@ -94,8 +74,51 @@ def visible_totals(events: DataFrame, files: DataFrame) -> DataFrame:
         nested = lin.ancestor_at(pairs, "R", "up", "anc").where(
             F.col("anc") == F.col("R_hi")).select("file_path", "R").distinct()
         below = below.join(nested, ["file_path", "R"], "left_anti")
-    effective = below.join(hidden, "file_path", "left_anti")
-    kept = with_da.join(hidden, "file_path", "left_anti")
+    return with_da.join(hidden, "file_path", "left_anti"), below.join(hidden, "file_path", "left_anti")
+
+
+def subtree_sums(lin: Lineage, nodes: DataFrame, values: list[str]) -> DataFrame:
+    """Sums of ``values`` over every node (table_id, node) and all its descendants.
+
+    Each round hands the sums of up to 2^k generations to the 2^k-th ancestor.
+    """
+    spark, folder = nodes.sparkSession, new_work_dir(nodes.sparkSession, "subtrees")
+    nodes.select("table_id", "node", *values).write.parquet(f"{folder}/0")
+    for k in range(lin.rounds + 1):
+        sums = spark.read.parquet(f"{folder}/{k}")
+        above = lin.levels.where(F.col("k") == k).select("table_id", "node", "anc")
+        handed = sums.join(above, ["table_id", "node"]).select("table_id", F.col("anc").alias("node"), *values)
+        sums.unionByName(handed).groupBy("table_id", "node").agg(
+            *[F.sum(value).alias(value) for value in values]).write.parquet(f"{folder}/{k + 1}")
+    return spark.read.parquet(f"{folder}/{lin.rounds + 1}")
+
+
+def visible_totals(events: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows, bytes and number of visible data files after every snapshot-making commit.
+
+    Fast path: the lineage is built once with the plain weights (add at the
+    adding snapshot, subtract at every removing snapshot). The same lineage
+    classifies each removal; only when some file needs other weights (a
+    removal at or above its adding snapshot, one beside its branch, or nested
+    removals) is a second pass run with the corrected weights.
+    """
+    shared_dir(events.sparkSession)
+    nodes = lineage_nodes(events).checkpoint(eager=True)
+    depth_cols = ["table_id", "node"]
+    data = files.where(F.col("content") == 0).select(
+        "file_path", "table_id", F.col("snapshot_id").alias("A"), "removed_in",
+        F.col("record_count").alias("rc"), F.col("file_size_in_bytes").alias("sz"), F.lit(1).alias("fc"))
+    node_keys = nodes.select(*depth_cols)
+    added = data.join(node_keys.withColumnRenamed("node", "A"), ["table_id", "A"], "left_semi")
+    entries = (added.select("file_path", "table_id", "rc", "sz", "fc", F.explode("removed_in").alias("R"))
+               .join(node_keys.withColumnRenamed("node", "R"), ["table_id", "R"], "left_semi"))
+    plain = _node_weights(
+        added.select("table_id", F.col("A").alias("node"), "rc", "sz", "fc"),
+        entries.select("table_id", F.col("R").alias("node"), (-F.col("rc")).alias("rc"),
+                       (-F.col("sz")).alias("sz"), (-F.col("fc")).alias("fc")))
+    lin = build_lineage(_with_weights(nodes, plain), weights=("w_rows", "w_bytes", "w_files"))
+
+    kept, effective = effective_removals(added, lin)
     right = _node_weights(
         kept.select("table_id", F.col("A").alias("node"), "rc", "sz", "fc"),
         effective.join(kept.select("file_path", "rc", "sz", "fc"), "file_path").select(

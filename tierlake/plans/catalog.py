@@ -27,7 +27,7 @@ from tierlake.operators.lineage import (
     build_lineage, current_ancestors, current_files, file_flags, lineage_nodes, snapshot_rows,
     table_heads)
 from tierlake.sources.files import list_parquet_files, with_footers
-from tierlake.sources.lake import Lake
+from tierlake.sources.lake import STORAGE_EVENTS, Lake
 from tierlake.sources.raw import read_table
 
 FORMAT_KEYS = ("write.format.default", "write.parquet.compression-codec")
@@ -210,7 +210,7 @@ def lake_metadata(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     spark = lake.spark
     log = lake.log_frame()
-    events = log.select(
+    events = log.where(~F.col("event").isin(*STORAGE_EVENTS)).select(
         "table_id", "seq", "event", "snapshot_id", "parent_id", "committed_at", "data_path",
         "columns", F.map_entries("summary").alias("summary"))
     first = F.min_by(F.struct("layer", "namespace", "table"), "seq")

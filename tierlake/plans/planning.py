@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.operators.growth import visible_totals
+from tierlake.operators.growth import effective_removals, subtree_sums, visible_totals
 from tierlake.operators.lineage import current_ancestors, snapshot_rows, table_heads
 from tierlake.session import new_work_dir
 from tierlake.sources.raw import read_table
@@ -93,7 +93,43 @@ def storage_trend_of(catalog: DataFrame, events: DataFrame, files: DataFrame) ->
     return changes.select("day", "layer", *[F.sum(name).over(running).alias(name) for name in values])
 
 
+# -------------------------------------------------------------- expiry
+def expired_snapshots_of(events: DataFrame, files: DataFrame, retention_days: int = 7) -> DataFrame:
+    """Per table: snapshots to expire, and the files and bytes that only they show.
+
+    A snapshot expires when it is outside the current one's lineage and older
+    than the retention period, counted back from the latest commit. How many
+    remaining and expired snapshots show a file follows from their numbers in
+    the subtrees below its adding and its removing snapshots.
+    """
+    flagged, lineage = current_ancestors(events)
+    latest = events.agg((F.max("committed_at") - F.expr(f"interval {int(retention_days)} days")).alias("limit"))  # one row
+    made = snapshot_rows(events).groupBy("table_id", F.col("snapshot_id").alias("node")).agg(
+        F.min_by("committed_at", "seq").alias("at")).join(F.broadcast(latest))
+    expired = (F.col("at") < F.col("limit")) & ~F.col("is_current_ancestor")
+    kinds = flagged.join(made, ["table_id", "node"], "left").select(
+        "table_id", "node", F.coalesce(expired, F.lit(False)).cast("long").alias("expired"),
+        F.coalesce(~expired, F.lit(False)).cast("long").alias("remaining"))
+    below = subtree_sums(lineage, kinds, ["expired", "remaining"])
+    added = files.select("file_path", "table_id", F.col("snapshot_id").alias("A"), "removed_in", "file_size_in_bytes")
+    shown, removals = effective_removals(added, lineage)
+    own = shown.select("file_path", "table_id", F.col("A").alias("node"), F.lit(1).alias("sign")).unionByName(
+        removals.select("file_path", "table_id", F.col("R").alias("node"), F.lit(-1).alias("sign")))
+    seen_by = own.join(below, ["table_id", "node"]).groupBy("file_path").agg(
+        *[F.sum(F.col("sign") * F.col(kind)).alias(kind) for kind in ("expired", "remaining")])
+    freed = shown.join(seen_by.where("expired > 0 and remaining = 0"), "file_path", "left_semi").groupBy("table_id").agg(
+        F.count("*").alias("files"), F.sum("file_size_in_bytes").alias("bytes"))
+    return kinds.where("expired > 0").groupBy("table_id").agg(F.count("*").alias("snapshots")).join(
+        freed, "table_id", "left").select("table_id", "snapshots", *[
+            F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("files", "bytes")])
+
+
 # ---------------------------------------------------------------- jobs
+def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What expiring old snapshots would free; ``VersionedTable.expire`` does it for a lake's own tables."""
+    return expired_snapshots_of(*[read_table(spark, data_dir, name) for name in ("table_events", "data_files")])
+
+
 def layer_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_freshness_of(*[read_table(spark, data_dir, name) for name in ("table_catalog", "table_events", "table_inputs")])
 
@@ -159,3 +195,23 @@ LEFT JOIN (SELECT s.*, c.layer FROM states s JOIN table_catalog c USING (table_i
 LEFT JOIN totals t ON t.table_id = s.table_id AND t.snapshot_id = s.snapshot_id
 GROUP BY ALL
 """
+
+EXPIRED_SNAPSHOTS_SQL = f"""
+WITH RECURSIVE {_ANCESTORS},
+heads AS (SELECT table_id, max_by(snapshot_id, seq) AS snapshot_id FROM table_events GROUP BY 1),
+kinds AS (
+    SELECT m.table_id, m.snapshot_id,
+           m.committed_at < (SELECT max(committed_at) FROM table_events) - INTERVAL 7 DAY
+           AND NOT EXISTS (SELECT 1 FROM heads h JOIN up ON up.table_id = h.table_id AND up.snapshot_id = h.snapshot_id
+                           WHERE h.table_id = m.table_id AND up.above = m.snapshot_id) AS expired FROM made m),
+paths AS (SELECT table_id, snapshot_id, list(above) AS above FROM up GROUP BY ALL),
+freed AS (
+    SELECT f.table_id, f.file_path, any_value(f.file_size_in_bytes) AS size FROM data_files f
+    JOIN paths p ON p.table_id = f.table_id AND list_contains(p.above, f.snapshot_id) AND NOT list_has_any(p.above, f.removed_in)
+    JOIN kinds k ON k.table_id = p.table_id AND k.snapshot_id = p.snapshot_id
+    GROUP BY ALL HAVING bool_and(k.expired))
+SELECT k.table_id, count(*) AS snapshots, CAST(any_value(coalesce(n.files, 0)) AS BIGINT) AS files,
+       CAST(any_value(coalesce(n.bytes, 0)) AS BIGINT) AS bytes
+FROM kinds k LEFT JOIN (SELECT table_id, count(*) AS files, sum(size) AS bytes FROM freed GROUP BY 1) n ON n.table_id = k.table_id
+WHERE k.expired GROUP BY k.table_id
+"""
