@@ -25,6 +25,12 @@ def line_revenue(extendedprice: Column | str, discount: Column | str) -> Column:
     return (price.cast(PRICE_TYPE) * (F.lit(1) - rate.cast(RATE_TYPE))).cast(AMOUNT_TYPE)
 
 
+def line_charge(extendedprice: str, discount: str, tax: str) -> Column:
+    """extendedprice * (1 - discount) * (1 + tax), exact for prices with up to four decimals and rates with up to six."""
+    less, more = F.lit(1) - F.col(discount).cast("decimal(9,6)"), F.lit(1) + F.col(tax).cast("decimal(9,6)")
+    return F.col(extendedprice).cast("decimal(16,4)") * less * more
+
+
 def exact_sum(c: Column | str) -> Column:
     """Sum as a decimal; NULLs skipped, NULL when nothing is left."""
     c = F.col(c) if isinstance(c, str) else c

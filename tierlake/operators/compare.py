@@ -8,8 +8,11 @@ million times costs one shuffled row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tierlake.session import shared_dir
 
 
 def _side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -52,3 +55,43 @@ def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     return set_and_bag_difference(left, right).select(
         (F.col("bag_diff") == 0).alias("same_rows"))
 
+
+def _range_of(frame: DataFrame, key: str, width: int) -> Column:
+    """The range a key falls in: neighbouring whole numbers share one, other types are spread by their hash."""
+    if isinstance(frame.schema[key].dataType, IntegralType):
+        return F.floor(F.col(key) / width)
+    return F.floor(F.xxhash64(key) / (width << 32))
+
+
+def differing_keys(original: DataFrame, copy: DataFrame, key: str, width: int = 1024) -> DataFrame:
+    """Keys whose rows differ between two tables with equal columns: rows ``missing`` from the copy and ``extra`` in it.
+
+    One pass over both sides adds up row digests by range of ``width`` keys.
+    Only rows in ranges whose sums differ are then compared, in all columns and
+    with their repeats; the bounds of these ranges reach the scan as a filter,
+    so files outside them are not read again. NULL equals NULL, also as a key.
+    """
+    shared_dir(original.sparkSession)
+    columns = original.columns
+    copy = copy.select(*columns)
+
+    def sums(side: DataFrame, sign: int) -> DataFrame:
+        # A hash leaves NULLs out, so which columns are NULL is hashed as well.
+        digest = F.xxhash64(*columns, *[F.col(name).isNull() for name in columns])
+        return side.select(
+            _range_of(side, key, width).alias("_range"), F.col(key).alias("_key"), F.lit(sign).alias("_rows"),
+            (F.lit(sign) * digest.cast("decimal(20,0)")).alias("_digest"))
+
+    ranges = sums(original, 1).unionByName(sums(copy, -1)).groupBy("_range").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_digest").alias("_digest"), F.min("_key").alias("_low"),
+        F.max("_key").alias("_high")).where("_rows != 0 OR _digest != 0").checkpoint()
+    low, high, nulls = ranges.agg(F.min("_low"), F.max("_high"), F.count_if(F.col("_low").isNull())).first()
+
+    def suspects(side: DataFrame) -> DataFrame:
+        within = F.col(key).between(F.lit(low), F.lit(high)) if low is not None else F.lit(False)
+        near = side.where(within | F.col(key).isNull() if nulls else within)
+        return near.join(ranges, _range_of(side, key, width).eqNullSafe(ranges["_range"]), "left_semi")
+
+    surplus = F.col("_left") - F.col("_right")
+    return _side_counts(suspects(original), suspects(copy)).where(surplus != 0).groupBy(key).agg(
+        F.sum(F.greatest(surplus, F.lit(0))).alias("missing"), F.sum(F.greatest(-surplus, F.lit(0))).alias("extra"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.money import PRICE_TYPE, RATE_TYPE, line_revenue, to_double
+from tierlake.functions.money import PRICE_TYPE, RATE_TYPE, line_charge, line_revenue, to_double
 from tierlake.plans.q3 import as_date
 from tierlake.sources.raw import read_table
 
@@ -18,10 +18,9 @@ def pricing_summary_of(lines: DataFrame, shipped_by: str = SHIPPED_BY) -> DataFr
     Sums are exact decimals, so they don't depend on the order of addition.
     NULL values are skipped; lines without a ship date don't count.
     """
-    revenue = line_revenue("extendedprice", "discount")
     amounts = {
         "qty": F.col("quantity").cast(PRICE_TYPE), "base_price": F.col("extendedprice").cast(PRICE_TYPE),
-        "disc_price": revenue, "charge": revenue * (F.lit(1) + F.col("tax").cast(RATE_TYPE)),
+        "disc_price": line_revenue("extendedprice", "discount"), "charge": line_charge("extendedprice", "discount", "tax"),
         "disc": F.col("discount").cast(RATE_TYPE)}
     sums = lines.where(F.col("shipdate") <= F.lit(as_date(shipped_by))).groupBy("returnflag", "linestatus").agg(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()],
