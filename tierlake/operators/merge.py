@@ -1,8 +1,9 @@
 """MERGE (matched update) and DELETE on versioned tables, as joins and filters.
 
-Both rewrite the table as a new snapshot (copy-on-write): every row is read
-and written once, in parallel; untouched rows are copied unchanged. Row
-counts are taken with ``observe`` during the write, not by a second pass.
+Both write a new snapshot (copy-on-write). In a table that is partitioned by one
+column, the partitions with affected rows are found first, and only these are
+written again; any other table is rewritten whole, in parallel. Row counts
+are taken with ``observe`` during the write, not by a second pass.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.sources.lake import VersionedTable
+from tierlake.sources.lake import VersionedTable, in_partitions
 
 
 class MergeConflict(ValueError):
@@ -42,6 +43,20 @@ def source_conflicts(target: DataFrame, source: DataFrame, key: str) -> DataFram
     return multi.join(target.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
 
 
+def affected_partitions(table: VersionedTable, affected: DataFrame) -> list | None:
+    """Partitions (their values as text) that hold the affected rows of a table; None if it isn't partitioned by one column.
+
+    Their number is that of the table's folders at most, however many rows are affected.
+    """
+    column = table.partition_column()
+    return None if column is None else [row[0] for row in affected.select(F.col(column).cast("string")).distinct().collect()]
+
+
+def within_partitions(table: VersionedTable, rows: DataFrame, partitions: list | None) -> DataFrame:
+    """The rows of the given partitions, or all rows for None. Spark skips the folders of the others."""
+    return rows if partitions is None else rows.where(in_partitions(F.col(table.partition_column()), partitions))
+
+
 def merge_update(table: VersionedTable, source: DataFrame, key: str,
                  assignments: dict[str, str]) -> MergeResult:
     """MERGE INTO table USING source ON key WHEN MATCHED THEN UPDATE SET col = source.col.
@@ -57,12 +72,15 @@ def merge_update(table: VersionedTable, source: DataFrame, key: str,
     src = source.where(F.col(key).isNotNull()).select(
         F.col(key), F.lit(True).alias("_matched"),
         *[F.col(s).alias(f"_src_{t}") for t, s in assignments.items()])
-    joined = target.join(src, key, "left")
+    partitions = affected_partitions(table, target.join(src, key, "left_semi"))
+    if partitions == []:
+        return MergeResult(False, 0, 0)
+    joined = within_partitions(table, target, partitions).join(src, key, "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     updated = joined.select(*[
         (F.when(matched, F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
          if c in assignments else F.col(c)) for c in target.columns], matched.alias("_matched"))
-    metrics = table.commit(updated, event="overwrite", observe=[
+    metrics = table.commit(updated, event="overwrite", partitions=partitions, observe=[
         F.sum(F.col("_matched").cast("long")).alias("updated-rows")])
     return MergeResult(False, int(metrics.get("updated-rows") or 0), 0)
 
@@ -75,11 +93,14 @@ def try_merge_update(table: VersionedTable, source: DataFrame, key: str,
         return MergeResult(True, 0, err.conflict_keys)
 
 
-def delete_where(table: VersionedTable, predicate: Column) -> int:
-    """Remove rows where ``predicate`` is true; rows where it is false or NULL stay."""
+def delete_where(table: VersionedTable, predicate: Column, summary: dict | None = None) -> int:
+    """Remove rows where ``predicate`` is true; rows where it is false or NULL stay. Returns how many stay."""
     df = table.read()
     doomed = F.coalesce(predicate, F.lit(False))
-    kept = df.withColumn("_doomed", doomed)
-    metrics = table.commit(kept.where(~F.col("_doomed")), event="delete",
-                           observe=[F.count(F.lit(1)).alias("kept-records")])
-    return int(metrics.get("kept-records") or 0)
+    partitions = affected_partitions(table, df.where(doomed))
+    if partitions != []:
+        metrics = table.commit(within_partitions(table, df, partitions).where(~doomed), event="delete",
+                               summary=summary, partitions=partitions)
+        if partitions is None:
+            return int(metrics["total-records"])
+    return table.read().count()

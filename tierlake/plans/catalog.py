@@ -27,7 +27,7 @@ from tierlake.operators.lineage import (
     build_lineage, current_ancestors, current_files, file_flags, lineage_nodes, snapshot_rows,
     table_heads)
 from tierlake.sources.files import list_parquet_files, with_footers
-from tierlake.sources.lake import STORAGE_EVENTS, Lake
+from tierlake.sources.lake import REPLACED, STORAGE_EVENTS, Lake
 from tierlake.sources.raw import read_table
 
 FORMAT_KEYS = ("write.format.default", "write.parquet.compression-codec")
@@ -205,7 +205,8 @@ def _without_store(path: str | Column) -> Column:
 def lake_metadata(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(table_catalog, table_events, data_files) of a ``Lake``, from its logs and files.
 
-    A child snapshot removes every file its parent shows, unless it appends.
+    A child snapshot removes every file its parent shows, unless it appends or
+    replaces some partitions only, whose files it removes.
     Row counts and codecs come from the footers.
     """
     spark = lake.spark
@@ -227,16 +228,21 @@ def lake_metadata(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
         _without_store(F.max_by("data_path", "seq")).alias("dir"))
     made = snapshot_rows(log).join(places, ["table_id", "snapshot_id"]).select(
         "table_id", "snapshot_id", "parent_id", "event",
-        F.coalesce("base_id", "snapshot_id").alias("base_id"), "dir")
+        F.coalesce("base_id", "snapshot_id").alias("base_id"), "dir",
+        F.from_json(F.col("summary")[REPLACED], "array<string>").alias("replaced"))
     parents = made.select("table_id", F.col("snapshot_id").alias("parent_id"), "base_id")
     # A parent shows its own files and those that the appends before it added to the same base.
     removals = made.where(F.col("event") != "append").drop("base_id").join(
         parents, ["table_id", "parent_id"]).groupBy("table_id", "base_id").agg(
-        F.sort_array(F.collect_set(F.struct("snapshot_id", "parent_id"))).alias("removals"))
+        F.sort_array(F.collect_set(F.struct("snapshot_id", "parent_id", "replaced"))).alias("removals"))
     listing = with_footers(list_parquet_files(spark, f"{lake.root}/*/*/*/data"))
     located = listing.withColumn(
         "dir", F.regexp_extract(_without_store("file_path"), r"^(.*/data/[^/]+)/", 1))
-    later = F.filter("removals", lambda removal: removal["parent_id"] >= F.col("snapshot_id"))
+    folder = F.regexp_extract("file_path", r"/data/[^/]+/c\d+=([^/]+)/", 1)
+    value = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    value = F.when(value != "__HIVE_DEFAULT_PARTITION__", value)  # the folder of NULL
+    later = F.filter("removals", lambda removal: (removal["parent_id"] >= F.col("snapshot_id")) & (
+        removal["replaced"].isNull() | F.exists(removal["replaced"], lambda gone: gone.eqNullSafe(value))))
     files = located.join(made.select("table_id", "snapshot_id", "base_id", "dir"), "dir").join(
         removals, ["table_id", "base_id"], "left").withColumn("removed_in", later["snapshot_id"]).select(
         "file_path", "table_id", "snapshot_id",
