@@ -9,13 +9,14 @@ from oracle import compare, duck
 from pyspark.sql import functions as F
 
 from tierlake.operators.compare import differing_keys
-from tierlake.plans import order_audits, periods
+from tierlake.plans import order_audits, order_book, periods
 from tierlake.plans.medallion import open_lake
 
 CASES = {
     "order_state_at_shipping": (order_audits.order_state_at_shipping, order_audits.ORDER_STATES_SQL),
     "incomplete_orders": (order_audits.incomplete_orders, order_audits.INCOMPLETE_ORDERS_SQL),
     "orders_changelog": (order_audits.orders_changelog, order_audits.ORDERS_CHANGELOG_SQL),
+    "order_book_restated": (order_book.order_book_restated, order_book.ORDER_BOOK_SQL),
 }
 
 
