@@ -8,6 +8,7 @@ import pytest
 from oracle import compare, duck
 from pyspark.sql import functions as F
 
+from tierlake.operators import compare
 from tierlake.operators.compare import differing_keys
 from tierlake.plans import order_audits, order_book, periods
 from tierlake.plans.medallion import open_lake
@@ -72,3 +73,13 @@ def test_drift_is_found_wherever_it_lies(spark, kind):
     found = {row.k and int(row.k): (row.missing, row.extra) for row in differing_keys(left, right, "k").collect()}
     assert found == {7000: (1, 1), 7001: (1, 0), None: (1, 1), -5: (1, 0)}
     assert differing_keys(left, left, "k").count() == 0 and differing_keys(left.limit(0), left.limit(0), "k").count() == 0
+
+
+def test_thinly_spread_drift_compares_few_rows(spark, monkeypatch):
+    compared, count = [], compare._side_counts
+    monkeypatch.setattr(compare, "_side_counts", lambda *sides: compared.extend(side.count() for side in sides) or count(*sides))
+    left = spark.range(40_000).selectExpr("id AS k", "'x' AS a")
+    right = left.selectExpr("k", "if(k % 1000 = 7, 'y', a) AS a")
+    found = differing_keys(left, right, "k").collect()
+    assert sorted(map(tuple, found)) == [(k, 1, 1) for k in range(7, 40_000, 1000)]
+    assert max(compared) <= 40 * 32

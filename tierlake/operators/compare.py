@@ -14,6 +14,9 @@ from pyspark.sql.types import IntegralType
 
 from tierlake.session import shared_dir
 
+#: Up to so many ranges go to every task, some 50 MB.
+_BROADCAST_RANGES = 500_000
+
 
 def _side_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     cols = left.columns
@@ -66,32 +69,45 @@ def _range_of(frame: DataFrame, key: str, width: int) -> Column:
 def differing_keys(original: DataFrame, copy: DataFrame, key: str, width: int = 1024) -> DataFrame:
     """Keys whose rows differ between two tables with equal columns: rows ``missing`` from the copy and ``extra`` in it.
 
-    One pass over both sides adds up row digests by range of ``width`` keys.
-    Only rows in ranges whose sums differ are then compared, in all columns and
-    with their repeats; the bounds of these ranges reach the scan as a filter,
-    so files outside them are not read again. NULL equals NULL, also as a key.
+    One pass over both sides adds up row digests by range of ``width`` keys. In
+    ranges whose sums differ they are added up once more, by ranges of a 32nd of
+    the width, so that faults spread thinly over all keys are closed in on as
+    well. Only rows in narrow ranges that differ are then compared, in all columns
+    and with their repeats; the bounds of these ranges reach the scan as a
+    filter, so files outside them are not read again. NULL equals NULL, also as
+    a key.
     """
     shared_dir(original.sparkSession)
     columns = original.columns
-    copy = copy.select(*columns)
+    sides = original, copy.select(*columns)
 
-    def sums(side: DataFrame, sign: int) -> DataFrame:
+    def digests(side: DataFrame, sign: int) -> DataFrame:
         # A hash leaves NULLs out, so which columns are NULL is hashed as well.
         digest = F.xxhash64(*columns, *[F.col(name).isNull() for name in columns])
-        return side.select(
-            _range_of(side, key, width).alias("_range"), F.col(key).alias("_key"), F.lit(sign).alias("_rows"),
-            (F.lit(sign) * digest.cast("decimal(20,0)")).alias("_digest"))
-
-    ranges = sums(original, 1).unionByName(sums(copy, -1)).groupBy("_range").agg(
-        F.sum("_rows").alias("_rows"), F.sum("_digest").alias("_digest"), F.min("_key").alias("_low"),
-        F.max("_key").alias("_high")).where("_rows != 0 OR _digest != 0").checkpoint()
-    low, high, nulls = ranges.agg(F.min("_low"), F.max("_high"), F.count_if(F.col("_low").isNull())).first()
-
-    def suspects(side: DataFrame) -> DataFrame:
-        within = F.col(key).between(F.lit(low), F.lit(high)) if low is not None else F.lit(False)
-        near = side.where(within | F.col(key).isNull() if nulls else within)
-        return near.join(ranges, _range_of(side, key, width).eqNullSafe(ranges["_range"]), "left_semi")
+        return side.select(key, F.lit(sign).alias("_rows"), (F.lit(sign) * digest.cast("decimal(20,0)")).alias("_digest"))
 
+    coarse = _differing_ranges(*[digests(side, sign) for side, sign in zip(sides, (1, -1))], key, width)
+    narrow = max(1, width // 32)
+    fine = _differing_ranges(*[_in_ranges(digests(side, sign), key, width, coarse) for side, sign in zip(sides, (1, -1))],
+                             key, narrow)
     surplus = F.col("_left") - F.col("_right")
-    return _side_counts(suspects(original), suspects(copy)).where(surplus != 0).groupBy(key).agg(
+    return _side_counts(*[_in_ranges(side, key, narrow, fine) for side in sides]).where(surplus != 0).groupBy(key).agg(
         F.sum(F.greatest(surplus, F.lit(0))).alias("missing"), F.sum(F.greatest(-surplus, F.lit(0))).alias("extra"))
+
+
+def _differing_ranges(left: DataFrame, right: DataFrame, key: str, width: int) -> DataFrame:
+    """Ranges of ``width`` keys in which the signed row counts or digests of both sides don't add up to 0."""
+    return left.unionByName(right).groupBy(_range_of(left, key, width).alias("_range")).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_digest").alias("_digest"), F.min(key).alias("_low"),
+        F.max(key).alias("_high")).where("_rows != 0 OR _digest != 0").select("_range", "_low", "_high").checkpoint()
+
+
+def _in_ranges(side: DataFrame, key: str, width: int, ranges: DataFrame) -> DataFrame:
+    """The rows whose keys fall in one of the ranges; they are shuffled for it only if the ranges are very many."""
+    low, high, nulls, count = ranges.agg(
+        F.min("_low"), F.max("_high"), F.count_if(F.col("_low").isNull()), F.count(F.lit(1))).first()
+    within = F.col(key).between(F.lit(low), F.lit(high)) if low is not None else F.lit(False)
+    near = side.where(within | F.col(key).isNull() if nulls else within)
+    wanted = ranges.select("_range")
+    return near.join(F.broadcast(wanted) if count <= _BROADCAST_RANGES else wanted,
+                     _range_of(side, key, width).eqNullSafe(wanted["_range"]), "left_semi")
