@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,24 @@ def test_repeated_passages_equal_brute_force(spark):
         assert row.row.node == 1
 
 
+def test_tasks_hand_on_pieces_before_a_batch_ends(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda docs, cut, schema: sent.append(cut))
+    packing.tokenized_pieces(_docs(spark, []), tokenizer_file("word_bpe_49k.json"), 2048, keep_ids=True)
+    texts = ["one two three " * 10_000] * 100
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    made = list(sent[0](iter([batch])))
+    assert max(part.nbytes for part in made) < 4 << 20
+    assert sum(sum(part["length"].to_pylist()) for part in made) == 100 * 30_001
+
+
+def test_first_of_each_leaves_distinct_values():
+    values = np.random.default_rng(1).integers(0, 1 << 62, 1000).astype(np.uint64)
+    ordered = np.sort(np.r_[values, values[:300]])
+    assert np.array_equal(ordered[repeats.first_of_each(ordered)], np.unique(values))
+    assert len(repeats.first_of_each(ordered[:0])) == 0
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     texts = list(ODD)
     for seed in range(12):

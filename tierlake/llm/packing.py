@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm.encoders import load_encoder, tokenizer_file
+from tierlake.llm.words import slices
 from tierlake.session import new_work_dir
 
+#: A task tokenizes about so many bytes of text before it hands on their pieces.
+_SLICE_BYTES = 2 << 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -37,20 +40,25 @@ def tokenized_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: i
     encoder = load_encoder(tokenizer)
     end = end_id.to_bytes(4, "little")
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * (5 + keep_ids)
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names[:len(columns)])
+
     def cut(batches):
         for batch in batches:
-            rows: list[tuple] = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder(text.as_py() or "") + end
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[start:start + 4 * capacity]
-                    rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part),
-                                 *([part] if keep_ids else [])))
-            columns = list(zip(*rows)) or [()] * (5 + keep_ids)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names[:len(columns)])
+            for first, last in slices(batch["text"], _SLICE_BYTES):
+                some = batch.slice(first, last - first)
+                rows: list[tuple] = []
+                for doc, text in zip(some["doc_id"].to_pylist(), some["text"]):
+                    ids = encoder(text.as_py() or "") + end
+                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[start:start + 4 * capacity]
+                        rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part),
+                                     *([part] if keep_ids else [])))
+                yield batch_of(rows)
 
     return (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
             .mapInArrow(cut, PIECE_SCHEMA + ", ids binary" * keep_ids))

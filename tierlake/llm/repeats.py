@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.words import WordHasher, blank_separated, slices, text_bytes, word_spans
 
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 6 << 20
 _RANGE_BYTES = 16 << 20
 
 
@@ -28,6 +28,13 @@ def range_edges(ranges: int) -> np.ndarray:
     return np.array([(number << 64) // ranges for number in range(ranges)], dtype=np.uint64)
 
 
+def first_of_each(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted values differs from the one before it."""
+    first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    return first
+
+
 def packed_hashes(values: np.ndarray, low: int) -> bytes:
     """Sorted distinct hashes from ``low`` on as their differences, in the fewest whole bytes each.
 
@@ -89,7 +96,9 @@ def without_repeats(docs: DataFrame, size: int = 35, text_column: str = "text")
 
     def index(block: pa.Table) -> pa.Table:
         texts = pa.chunked_array([chunk.field(place) for chunk in block["row"].chunks], pa.string())
-        values = np.unique(block_windows(texts, size))
+        values = block_windows(texts, size)
+        values.sort()
+        values = values[first_of_each(values)]
         cuts = np.r_[np.searchsorted(values, edges), len(values)]
         parts = [n for n in range(ranges) if cuts[n] < cuts[n + 1]]
         return pa.table({
@@ -99,8 +108,9 @@ def without_repeats(docs: DataFrame, size: int = 35, text_column: str = "text")
     def look_up(entries: pa.Table) -> pa.Table:
         low = int(edges[entries["range"][0].as_py()])
         lists = [unpacked_hashes(data.as_py(), low) for data in entries["hashes"]]
-        every = np.sort(np.concatenate(lists))
-        shared = np.unique(every[1:][every[1:] == every[:-1]])
+        every = np.concatenate(lists)
+        every.sort()
+        shared = every[~first_of_each(every)]
         found = [np.packbits(_among(values, shared)).tobytes() for values in lists]
         return pa.table({"block": entries["block"], "range": entries["range"], "found": pa.array(found, pa.binary())})
 
@@ -108,13 +118,16 @@ def without_repeats(docs: DataFrame, size: int = 35, text_column: str = "text")
         rows = block["row"].combine_chunks()
         rows = rows.chunk(0) if isinstance(rows, pa.ChunkedArray) else rows
         texts = rows.field(place)
-        values, inverse, counts = np.unique(block_windows(pa.chunked_array([texts]), size),
-                                            return_inverse=True, return_counts=True)
-        cuts, repeated = np.r_[np.searchsorted(values, edges), len(values)], counts > 1
+        windows = block_windows(pa.chunked_array([texts]), size)
+        values = np.sort(windows)
+        first_ones = first_of_each(values)
+        shared, values = [values[~first_ones]], values[first_ones]
+        cuts = np.r_[np.searchsorted(values, edges), len(values)]
         for part, found in zip(answers["range"].to_pylist(), answers["found"].to_pylist()):
-            low, high = cuts[part], cuts[part + 1]
-            repeated[low:high] |= np.unpackbits(np.frombuffer(found, np.uint8), count=high - low).astype(bool)
-        repeated, at = repeated[inverse], 0
+            own = values[cuts[part]:cuts[part + 1]]
+            shared.append(own[np.unpackbits(np.frombuffer(found, np.uint8), count=len(own)).astype(bool)])
+        repeated, at = _among(windows, np.sort(np.concatenate(shared))), 0
+        del windows, values, first_ones, shared
         kept, n_words, n_removed, passages = [], [], [], []
         table = blank_separated()
         for first, last in slices(texts):
