@@ -75,6 +75,17 @@ def test_packing_holds_every_token_once_and_meets_the_bound(spark):
     assert bound <= rows["sequence_id"].nunique() <= bound + 1
 
 
+def test_tokens_stay_out_of_the_packing_and_return_to_their_rows(spark, monkeypatch):
+    packed, pack = [], packing._pack_partitions
+    monkeypatch.setattr(packing, "_pack_partitions", lambda pieces, *rest: packed.append(pieces.columns) or pack(pieces, *rest))
+    texts, content = [_text(3, 40), _text(3, 40), _text(4, 300), None], tokenizer_file("word_bpe_49k.json")
+    docs = spark.createDataFrame([(doc, text) for doc in (1, 1, None) for text in texts], "doc_id long, text string")
+    rows = packing.pack_documents(docs, content, capacity=256, keep_ids=True).collect()
+    assert packed and not any("ids" in columns for columns in packed)
+    stored = packing.tokenized_pieces(docs, content, 256, keep_ids=True)
+    assert sorted(map(str, (row[:6] for row in rows))) == sorted(map(str, (row[:] for row in stored.collect())))
+
+
 def test_packing_goes_on_while_exchanges_save_sequences(spark):
     lengths = np.random.default_rng(3).integers(30, 60, 1500).tolist()
     pieces = spark.createDataFrame([(n, 0, length, 0) for n, length in enumerate(lengths)],

@@ -11,6 +11,7 @@ exchange saves nothing.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import zlib
 
@@ -128,19 +129,24 @@ def _pack_partitions(pieces: DataFrame, partitions: int, salt: int, capacity: in
             .applyInPandas(pack, schema + ", sequence_id long, offset long, open boolean"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 50_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 50_000, key: str | None = None) -> DataFrame:
     """Pack pieces into as few sequences as possible; add sequence_id and offset to their columns.
 
     ``pieces`` has doc_id, piece, length (1 to ``capacity``) and ids_crc32, and
     is read several times, so it should be a stored table. A partition holds
     about ``per_partition`` pieces whatever their number. Rows that are alike
     are packed one by one. No pieces give no rows.
+
+    Name a ``key``, a column that differs in every row, if further columns are
+    large, such as the tokens: they then stay out of the packing and join its
+    result.
     """
     spark = pieces.sparkSession
     folder = new_work_dir(spark, "packing")
     full = (pieces.where(F.col("length") >= capacity)
             .withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
-    left = pieces.where(F.col("length") < capacity)
+    short = pieces.where(F.col("length") < capacity)
+    left = short.select(key, "doc_id", "piece", "length", "ids_crc32") if key else short
     counts = np.zeros(capacity + 1, np.int64)
     for length, number in left.groupBy("length").count().collect():  # at most one row for each length
         counts[length] = number
@@ -162,17 +168,23 @@ def pack_pieces(pieces: DataFrame, capacity: int, per_partition: int = 50_000) -
         if sequences <= bound or opened < 2:
             break
         left, before = packed.where("open"), opened
-    for packed in done:
-        full = full.unionByName(packed.drop("open"))
-    return full
+    placed = functools.reduce(DataFrame.unionByName, done).drop("open")
+    if key:
+        placed = short.join(placed.select(key, "sequence_id", "offset"), key)
+    return full.unionByName(placed)
 
 
 def pack_documents(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
     """Tokenize documents and pack them: one row for each piece with its sequence and place in it."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "pieces")
-    tokenized_pieces(docs, tokenizer, capacity, keep_ids=keep_ids).write.parquet(path)
-    return pack_pieces(spark.read.parquet(path), capacity)
+    pieces = tokenized_pieces(docs, tokenizer, capacity, keep_ids=keep_ids)
+    if not keep_ids:
+        pieces.write.parquet(path)
+        return pack_pieces(spark.read.parquet(path), capacity)
+    # Numbers of rows differ even where doc_id repeats or is null; once stored, they stay as they are.
+    pieces.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return pack_pieces(spark.read.parquet(path), capacity, key="row").drop("row")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
