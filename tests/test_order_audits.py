@@ -8,7 +8,7 @@ import pytest
 from oracle import compare, duck
 from pyspark.sql import functions as F
 
-from tierlake.operators import compare
+from tierlake.operators import compare as comparison
 from tierlake.operators.compare import differing_keys
 from tierlake.plans import order_audits, order_book, periods
 from tierlake.plans.medallion import open_lake
@@ -76,8 +76,8 @@ def test_drift_is_found_wherever_it_lies(spark, kind):
 
 
 def test_thinly_spread_drift_compares_few_rows(spark, monkeypatch):
-    compared, count = [], compare._side_counts
-    monkeypatch.setattr(compare, "_side_counts", lambda *sides: compared.extend(side.count() for side in sides) or count(*sides))
+    compared, count = [], comparison._side_counts
+    monkeypatch.setattr(comparison, "_side_counts", lambda *sides: compared.extend(side.count() for side in sides) or count(*sides))
     left = spark.range(40_000).selectExpr("id AS k", "'x' AS a")
     right = left.selectExpr("k", "if(k % 1000 = 7, 'y', a) AS a")
     found = differing_keys(left, right, "k").collect()
